@@ -1,0 +1,23 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is ever broadcast by these helpers.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def join_small(fact: DataFrame, small: DataFrame, on: Column | list[str] | str,
+               how: str = "inner", row_limit: int = BROADCAST_ROW_LIMIT,
+               small_rows: int | None = None) -> DataFrame:
+    """Join ``fact`` to a side expected to be small.
+
+    The small side is counted first (or its known row count is passed in); it
+    is broadcast only when it has at most ``row_limit`` rows. Beyond that the
+    join is left to the planner (sort-merge with adaptive skew splitting).
+    """
+    n = small.count() if small_rows is None else small_rows
+    side = F.broadcast(small) if n <= row_limit else small
+    return fact.join(side, on, how)
