@@ -74,23 +74,24 @@ def session_counters(
     if bucket_seconds < 1 or gap_seconds < 0:
         raise ValueError("bucket_seconds must be >= 1 and gap_seconds >= 0")
     keys = [_KEY, _KEY_NULL, _BUCKET]
+    sec = F.unix_seconds(F.col(ts))
     base = events.withColumns({
         _KEY: F.coalesce(F.col(entity).cast("string"), F.lit("")),
         _KEY_NULL: F.col(entity).isNull(),
         _TS: F.col(ts),
-        _SEC: F.unix_seconds(F.col(ts)),
+        _SEC: sec,
         _TIE: F.col(tie).cast("string"),
-    }).withColumn(_BUCKET, F.floor(F.col(_SEC) / F.lit(bucket_seconds)))
+        _BUCKET: F.floor(sec / F.lit(bucket_seconds)),
+    })
 
     # 1. Inside each (entity, bucket): lag, running breaks, running last reset.
     w_in = Window.partitionBy(*keys).orderBy(_TS, _TIE)
     run = w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prev_in = F.lag(_TS).over(w_in)
-    rows = base.withColumn("_prev_in", prev_in).withColumn(
-        "_gap_in", F.col(_SEC) - F.unix_seconds("_prev_in"))
-    rows = rows.withColumn(
-        "_brk_in", F.coalesce((F.col("_gap_in") > gap_seconds).cast("long"), F.lit(0)))
-    rows = rows.withColumn("_cum_in", F.sum("_brk_in").over(run))
+    rows = base.withColumn("_prev_in", F.lag(_TS).over(w_in))
+    gap_in = F.col(_SEC) - F.unix_seconds("_prev_in")
+    brk_in = F.coalesce((gap_in > gap_seconds).cast("long"), F.lit(0))
+    rows = rows.withColumns({"_gap_in": gap_in, "_brk_in": brk_in,
+                             "_cum_in": F.sum(brk_in).over(run)})
     rows = rows.withColumn(
         "_reset_in", F.max(F.when(F.col("_gap_in") == 0, F.col("_cum_in"))).over(run))
 
@@ -100,8 +101,8 @@ def session_counters(
                .agg(F.min(_SEC).alias("_first_sec"),
                     F.max(_TS).alias("_last_ts"),
                     F.sum("_brk_in").alias("_within"),
-                    F.max(F.when(F.col("_gap_in") == 0, F.col("_cum_in"))).alias("_reset_within"))
-               .withColumn("_seed_n", F.lit(None).cast("long")))
+                    F.max(F.when(F.col("_gap_in") == 0, F.col("_cum_in"))).alias("_reset_within"),
+                    F.lit(None).cast("long").alias("_seed_n")))
     if seed is not None:
         seed_rows = seed.select(
             F.coalesce(F.col(entity).cast("string"), F.lit("")).alias(_KEY),
@@ -118,34 +119,31 @@ def session_counters(
     # 3. Carry values across the buckets of an entity (NULL bucket = seed, first).
     wb = Window.partitionBy(_KEY, _KEY_NULL).orderBy(F.col(_BUCKET).asc_nulls_first())
     before = wb.rowsBetween(Window.unboundedPreceding, -1)
-    prev_last = F.lag("_last_ts").over(wb)
-    buckets = buckets.withColumn("_prev_last", prev_last).withColumn(
-        "_first_gap", F.col("_first_sec") - F.unix_seconds("_prev_last"))
-    buckets = buckets.withColumn(
-        "_first_brk",
-        F.coalesce(F.col("_seed_n"),
-                   F.coalesce((F.col("_first_gap") > gap_seconds).cast("long"), F.lit(0))))
-    buckets = buckets.withColumn("_total", F.col("_first_brk") + F.col("_within"))
-    buckets = buckets.withColumn(
-        "_base", F.coalesce(F.sum("_total").over(before), F.lit(0)) + F.col("_first_brk"))
-    first_reset = F.col("_prev_last").isNull() | (F.col("_first_gap") == 0)
-    buckets = buckets.withColumn(
-        "_first_reset", F.when(first_reset & F.col("_seed_n").isNull(), F.col("_base")))
-    buckets = buckets.withColumn(
-        "_last_reset", F.greatest("_first_reset", F.col("_base") + F.col("_reset_within")))
-    buckets = buckets.withColumn("_prior_reset", F.max("_last_reset").over(before))
-    carried = buckets.where(F.col(_BUCKET).isNotNull()).select(
-        *keys, "_prev_last", "_base", "_first_reset", "_prior_reset")
+    buckets = buckets.withColumn("_prev_last", F.lag("_last_ts").over(wb))
+    first_gap = F.col("_first_sec") - F.unix_seconds("_prev_last")
+    first_brk = F.coalesce(F.col("_seed_n"), F.coalesce((first_gap > gap_seconds).cast("long"), F.lit(0)))
+    buckets = buckets.withColumns({
+        "_first_gap": first_gap,
+        "_first_brk": first_brk,
+        "_base": F.coalesce(F.sum(first_brk + F.col("_within")).over(before), F.lit(0)) + first_brk,
+    })
+    first_reset = F.when((F.col("_prev_last").isNull() | (F.col("_first_gap") == 0))
+                         & F.col("_seed_n").isNull(), F.col("_base"))
+    last_reset = F.greatest(first_reset, F.col("_base") + F.col("_reset_within"))
+    carried = (buckets.withColumns({"_first_reset": first_reset,
+                                    "_prior_reset": F.max(last_reset).over(before)})
+               .where(F.col(_BUCKET).isNotNull())
+               .select(*keys, "_prev_last", "_base", "_first_reset", "_prior_reset"))
 
     # 4. Back to the events; the event side keeps its (entity, bucket) partitioning.
     out = rows.join(carried, on=keys, how="left")
     n_gap = F.col("_base") + F.col("_cum_in")
-    last_reset = F.greatest("_prior_reset", "_first_reset", F.col("_base") + F.col("_reset_in"))
+    last_seen_reset = F.greatest("_prior_reset", "_first_reset", F.col("_base") + F.col("_reset_in"))
     has_ts = F.col(_TS).isNotNull()
     out = out.withColumns({
         "prev_ts": F.when(has_ts, F.coalesce("_prev_in", "_prev_last")),
         "n_gap": F.when(has_ts, n_gap),
-        "n_reset": F.when(has_ts, n_gap - last_reset),
+        "n_reset": F.when(has_ts, n_gap - last_seen_reset),
     })
     return out.drop(*[c for c in out.columns if c.startswith("_")])
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -63,8 +64,8 @@ def normalise(value):
     if isinstance(value, (list, tuple)):
         return tuple(normalise(v) for v in value)
     if hasattr(value, "isoformat"):
-        if hasattr(value, "tzinfo") and value.tzinfo is not None:
-            value = value.replace(tzinfo=None) - (value.utcoffset() or 0)
+        if getattr(value, "tzinfo", None) is not None:
+            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value.isoformat(sep=" ") if hasattr(value, "hour") else value.isoformat()
     return value
 
