@@ -89,3 +89,11 @@ def test_dq_checks_job_gates(spark, sf_medium):
     if "fail" in report.values():
         with pytest.raises(quality.QualityGateError):
             quality_plans.dq_checks_job(spark, sf_medium)
+
+
+def test_jdbc_shard_predicates_cover_every_key():
+    from ridelake.sources.jdbc import shard_predicates
+    preds = shard_predicates("id", 6)
+    assert len(preds) == 6
+    assert preds[0] == "(MOD(id, 6) = 0 OR id IS NULL)"
+    assert preds[5] == "(MOD(id, 6) = 5 OR MOD(id, 6) = -1)"
