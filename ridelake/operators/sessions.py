@@ -36,17 +36,9 @@ order and partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Internal column names used while computing counters.
-_KEY = "_sk_key"        # entity, NULL mapped to ''
-_KEY_NULL = "_sk_null"  # whether the entity is NULL
-_BUCKET = "_sk_bucket"
-_TS = "_sk_ts"
-_SEC = "_sk_sec"
-_TIE = "_sk_tie"
-
 DEFAULT_GAP_SECONDS = 300
 DEFAULT_BUCKET_SECONDS = 6 * 3600
 
@@ -70,82 +62,89 @@ def session_counters(
     entity with columns ``entity``, ``last_ts`` and ``last_n`` (gap rule); the new
     events are then numbered as if they followed those earlier events. Events
     must all lie after the seed's ``last_ts`` of their entity.
+
+    The plan is stated as one SQL statement (see :data:`COUNTERS_SQL`), which
+    Spark analyses once.
     """
     if bucket_seconds < 1 or gap_seconds < 0:
         raise ValueError("bucket_seconds must be >= 1 and gap_seconds >= 0")
-    keys = [_KEY, _KEY_NULL, _BUCKET]
-    sec = F.unix_seconds(F.col(ts))
-    base = events.withColumns({
-        _KEY: F.coalesce(F.col(entity).cast("string"), F.lit("")),
-        _KEY_NULL: F.col(entity).isNull(),
-        _TS: F.col(ts),
-        _SEC: sec,
-        _TIE: F.col(tie).cast("string"),
-        _BUCKET: F.floor(sec / F.lit(bucket_seconds)),
-    })
-
-    # 1. Inside each (entity, bucket): lag, running breaks, running last reset.
-    w_in = Window.partitionBy(*keys).orderBy(_TS, _TIE)
-    run = w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = base.withColumn("_prev_in", F.lag(_TS).over(w_in))
-    gap_in = F.col(_SEC) - F.unix_seconds("_prev_in")
-    brk_in = F.coalesce((gap_in > gap_seconds).cast("long"), F.lit(0))
-    rows = rows.withColumns({"_gap_in": gap_in, "_brk_in": brk_in,
-                             "_cum_in": F.sum(brk_in).over(run)})
-    rows = rows.withColumn(
-        "_reset_in", F.max(F.when(F.col("_gap_in") == 0, F.col("_cum_in"))).over(run))
-
-    # 2. One row per (entity, bucket); same keys as the window, so no new exchange.
-    buckets = (rows.where(F.col(_TS).isNotNull())
-               .groupBy(*keys)
-               .agg(F.min(_SEC).alias("_first_sec"),
-                    F.max(_TS).alias("_last_ts"),
-                    F.sum("_brk_in").alias("_within"),
-                    F.max(F.when(F.col("_gap_in") == 0, F.col("_cum_in"))).alias("_reset_within"),
-                    F.lit(None).cast("long").alias("_seed_n")))
+    for name in (entity, ts, tie):
+        if name not in events.columns:
+            raise ValueError(f"no column {name!r}")
+    seed_sql = SEED_SQL.format(entity=entity) if seed is not None else ""
+    query = COUNTERS_SQL.format(entity=entity, ts=ts, tie=tie, gap=int(gap_seconds),
+                                bucket=int(bucket_seconds), seed_rows=seed_sql)
+    frames = {"events": events}
     if seed is not None:
-        seed_rows = seed.select(
-            F.coalesce(F.col(entity).cast("string"), F.lit("")).alias(_KEY),
-            F.col(entity).isNull().alias(_KEY_NULL),
-            F.lit(None).cast("long").alias(_BUCKET),
-            F.unix_seconds("last_ts").alias("_first_sec"),
-            F.col("last_ts").alias("_last_ts"),
-            F.lit(0).cast("long").alias("_within"),
-            F.lit(None).cast("long").alias("_reset_within"),
-            F.col("last_n").cast("long").alias("_seed_n"),
-        )
-        buckets = buckets.unionByName(seed_rows)
-
-    # 3. Carry values across the buckets of an entity (NULL bucket = seed, first).
-    wb = Window.partitionBy(_KEY, _KEY_NULL).orderBy(F.col(_BUCKET).asc_nulls_first())
-    before = wb.rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.withColumn("_prev_last", F.lag("_last_ts").over(wb))
-    first_gap = F.col("_first_sec") - F.unix_seconds("_prev_last")
-    first_brk = F.coalesce(F.col("_seed_n"), F.coalesce((first_gap > gap_seconds).cast("long"), F.lit(0)))
-    buckets = buckets.withColumns({
-        "_first_gap": first_gap,
-        "_first_brk": first_brk,
-        "_base": F.coalesce(F.sum(first_brk + F.col("_within")).over(before), F.lit(0)) + first_brk,
-    })
-    first_reset = F.when((F.col("_prev_last").isNull() | (F.col("_first_gap") == 0))
-                         & F.col("_seed_n").isNull(), F.col("_base"))
-    last_reset = F.greatest(first_reset, F.col("_base") + F.col("_reset_within"))
-    carried = (buckets.withColumns({"_first_reset": first_reset,
-                                    "_prior_reset": F.max(last_reset).over(before)})
-               .where(F.col(_BUCKET).isNotNull())
-               .select(*keys, "_prev_last", "_base", "_first_reset", "_prior_reset"))
-
-    # 4. Back to the events; the event side keeps its (entity, bucket) partitioning.
-    out = rows.join(carried, on=keys, how="left")
-    n_gap = F.col("_base") + F.col("_cum_in")
-    last_seen_reset = F.greatest("_prior_reset", "_first_reset", F.col("_base") + F.col("_reset_in"))
-    has_ts = F.col(_TS).isNotNull()
-    out = out.withColumns({
-        "prev_ts": F.when(has_ts, F.coalesce("_prev_in", "_prev_last")),
-        "n_gap": F.when(has_ts, n_gap),
-        "n_reset": F.when(has_ts, n_gap - last_seen_reset),
-    })
-    return out.drop(*[c for c in out.columns if c.startswith("_")])
+        frames["seed"] = seed
+    return events.sparkSession.sql(query, **frames)
+
+
+# Bucket-row shape of carried-in state: one pseudo bucket (NULL) per entity, ordered first.
+SEED_SQL = """
+  UNION ALL
+  SELECT coalesce(CAST(`{entity}` AS STRING), '') AS _sk_key, `{entity}` IS NULL AS _sk_null,
+         CAST(NULL AS BIGINT) AS _sk_bucket, unix_seconds(last_ts) AS _first_sec, last_ts AS _last_ts,
+         CAST(0 AS BIGINT) AS _within, CAST(NULL AS BIGINT) AS _reset_within,
+         CAST(last_n AS BIGINT) AS _seed_n
+  FROM {{seed}}"""
+
+# The four steps of the module docstring: in-bucket window, per-bucket summary,
+# carry across buckets, join back.
+COUNTERS_SQL = """
+WITH base AS (
+  SELECT *, coalesce(CAST(`{entity}` AS STRING), '') AS _sk_key, `{entity}` IS NULL AS _sk_null,
+         `{ts}` AS _sk_ts, unix_seconds(`{ts}`) AS _sk_sec, CAST(`{tie}` AS STRING) AS _sk_tie,
+         floor(unix_seconds(`{ts}`) / {bucket}) AS _sk_bucket
+  FROM {{events}}),
+lagged AS (
+  SELECT *, _sk_sec - unix_seconds(lag(_sk_ts) OVER w) AS _gap_in, lag(_sk_ts) OVER w AS _prev_in
+  FROM base WINDOW w AS (PARTITION BY _sk_key, _sk_null, _sk_bucket ORDER BY _sk_ts, _sk_tie)),
+flagged AS (
+  SELECT *, coalesce(CAST(_gap_in > {gap} AS BIGINT), 0) AS _brk_in FROM lagged),
+counted AS (
+  SELECT *, sum(_brk_in) OVER w AS _cum_in
+  FROM flagged WINDOW w AS (PARTITION BY _sk_key, _sk_null, _sk_bucket ORDER BY _sk_ts, _sk_tie
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+rows AS (
+  SELECT *, max(CASE WHEN _gap_in = 0 THEN _cum_in END) OVER w AS _reset_in
+  FROM counted WINDOW w AS (PARTITION BY _sk_key, _sk_null, _sk_bucket ORDER BY _sk_ts, _sk_tie
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+buckets AS (
+  SELECT _sk_key, _sk_null, _sk_bucket, min(_sk_sec) AS _first_sec, max(_sk_ts) AS _last_ts,
+         sum(_brk_in) AS _within, max(CASE WHEN _gap_in = 0 THEN _cum_in END) AS _reset_within,
+         CAST(NULL AS BIGINT) AS _seed_n
+  FROM rows WHERE _sk_ts IS NOT NULL GROUP BY _sk_key, _sk_null, _sk_bucket{seed_rows}),
+carried_in AS (
+  SELECT *, _first_sec - unix_seconds(lag(_last_ts) OVER w) AS _first_gap,
+         lag(_last_ts) OVER w AS _prev_last
+  FROM buckets WINDOW w AS (PARTITION BY _sk_key, _sk_null ORDER BY _sk_bucket NULLS FIRST)),
+breaks AS (
+  SELECT *, coalesce(_seed_n, coalesce(CAST(_first_gap > {gap} AS BIGINT), 0)) AS _first_brk
+  FROM carried_in),
+based AS (
+  SELECT *, coalesce(sum(_first_brk + _within) OVER w, 0) + _first_brk AS _base
+  FROM breaks WINDOW w AS (PARTITION BY _sk_key, _sk_null ORDER BY _sk_bucket NULLS FIRST
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+resets AS (
+  SELECT *, CASE WHEN (_prev_last IS NULL OR _first_gap = 0) AND _seed_n IS NULL THEN _base END
+            AS _first_reset
+  FROM based),
+carried AS (
+  SELECT _sk_key, _sk_null, _sk_bucket, _prev_last, _base, _first_reset,
+         max(greatest(_first_reset, _base + _reset_within)) OVER w AS _prior_reset
+  FROM resets WHERE _sk_bucket IS NOT NULL OR _seed_n IS NULL
+  WINDOW w AS (PARTITION BY _sk_key, _sk_null ORDER BY _sk_bucket NULLS FIRST
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT r.* EXCEPT (_sk_key, _sk_null, _sk_ts, _sk_sec, _sk_tie, _sk_bucket, _gap_in, _prev_in,
+                   _brk_in, _cum_in, _reset_in),
+       CASE WHEN r._sk_ts IS NOT NULL THEN coalesce(r._prev_in, c._prev_last) END AS prev_ts,
+       CASE WHEN r._sk_ts IS NOT NULL THEN c._base + r._cum_in END AS n_gap,
+       CASE WHEN r._sk_ts IS NOT NULL THEN c._base + r._cum_in
+            - greatest(c._prior_reset, c._first_reset, c._base + r._reset_in) END AS n_reset
+FROM rows r LEFT JOIN carried c
+  ON r._sk_key = c._sk_key AND r._sk_null = c._sk_null AND r._sk_bucket = c._sk_bucket
+"""
 
 
 def session_id(entity: Column | str, counter: Column | str) -> Column:

@@ -52,16 +52,18 @@ class IncrementalSessions:
             session_id("id_passenger", "n_gap").alias("id_session"),
             F.lit(None).cast("timestamp").alias("last_ts"), F.lit(None).cast("long").alias("last_n"),
             F.lit("session").alias("kind"))
-        latest = (counted.where(F.col("ts_date_created").isNotNull())
-                  .groupBy("id_passenger")
-                  .agg(F.max("ts_date_created").alias("last_ts"), F.max("n_gap").alias("last_n")))
+        latest = counted.where(F.col("ts_date_created").isNotNull()).select(
+            "id_passenger", F.col("ts_date_created").alias("last_ts"), F.col("n_gap").alias("last_n"))
         if seed is not None:
-            kept = seed.join(latest.select("id_passenger"),
-                             seed["id_passenger"].eqNullSafe(latest["id_passenger"]), "left_anti")
-            latest = kept.unionByName(latest)
-        state = latest.select(F.lit(None).cast("string").alias("id_booking"), "id_passenger",
-                              F.lit(None).cast("string").alias("id_session"), "last_ts", "last_n",
-                              F.lit("state").alias("kind"))
+            latest = seed.unionByName(latest)
+        # A passenger's newer bookings never lower its time or counter, so the next
+        # state is the per-passenger maximum; the aggregation's hash partitioning keeps
+        # the state's file count proportional to its size.
+        state = (latest.groupBy("id_passenger")
+                 .agg(F.max("last_ts").alias("last_ts"), F.max("last_n").alias("last_n"))
+                 .select(F.lit(None).cast("string").alias("id_booking"), "id_passenger",
+                         F.lit(None).cast("string").alias("id_session"), "last_ts", "last_n",
+                         F.lit("state").alias("kind")))
         (rows.unionByName(state).write.mode("overwrite").partitionBy("kind")
          .parquet(self._batch_dir(day.isoformat())))
 
