@@ -9,9 +9,12 @@ micro-batch
    id and partitioned by passenger bucket (re-running a batch after a failure
    overwrites its own folder, so the store stays exact);
 2. finds the passenger buckets the batch touched (at most ``buckets`` values);
-3. recomputes the sessions of exactly those buckets from the store with the
-   same skew-safe sessionization as the batch job, and replaces those bucket
-   partitions of the session table (dynamic partition overwrite).
+3. sessionizes again, from the store, only the passengers that received rows
+   (their whole history, with the same skew-safe sessionization as the batch
+   job), carries the other passengers of those buckets over unchanged, and
+   replaces the touched bucket partitions of the session table (dynamic
+   partition overwrite; the carried rows are checkpointed first so the table is
+   never read while it is replaced).
 
 Progress is checkpointed by Structured Streaming; a restart resumes with the
 next uncommitted batch and reaches the same final table. Once the whole input
@@ -57,18 +60,37 @@ class SessionTableUpdater:
         spark = batch.sparkSession
         staged = batch.select("id", "id_passenger", "date_created", "date_close") \
             .withColumn(BUCKET, passenger_bucket(self.buckets))
-        staged.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{self.raw_dir}/batch={batch_id}")
-        touched = [r[BUCKET] for r in
-                   spark.read.parquet(f"{self.raw_dir}/batch={batch_id}").select(BUCKET).distinct().collect()]
+        batch_dir = f"{self.raw_dir}/batch={batch_id}"
+        staged.write.mode("overwrite").partitionBy(BUCKET).parquet(batch_dir)
+        arrived = spark.read.parquet(batch_dir)
+        touched = [r[BUCKET] for r in arrived.select(BUCKET).distinct().collect()]
         if not touched:
             return
-        # Partition pruning: only the touched buckets of the store are read.
+        affected = arrived.select("id_passenger").distinct()
+
+        def same(df: DataFrame):
+            return df["id_passenger"].eqNullSafe(affected["id_passenger"])
+
+        # Partition pruning: only the touched buckets of the store are read, and only
+        # the passengers of this batch are sessionized again.
         seen = spark.read.parquet(self.raw_dir).where(F.col(BUCKET).isin(touched))
-        result = booking_sessions(type_bookings(seen), self.gap_seconds)
-        (result.withColumn(BUCKET, passenger_bucket(self.buckets))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        history = seen.join(affected, same(seen), "left_semi")
+        content = (booking_sessions(type_bookings(history), self.gap_seconds)
+                   .withColumn(BUCKET, passenger_bucket(self.buckets)))
+        if self._has_sessions(spark):
+            # Sessions of other passengers in the touched buckets are carried over unchanged.
+            old = spark.read.parquet(self.sessions_dir).where(F.col(BUCKET).isin(touched))
+            content = old.join(affected, same(old), "left_anti").unionByName(content)
+            content = content.checkpoint()
+        (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.sessions_dir))
 
+    def _has_sessions(self, spark: SparkSession) -> bool:
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.sessions_dir)
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(path))
+
 
 def start_session_stream(spark: SparkSession, source_dir: str, state_dir: str,
                          checkpoint_dir: str, buckets: int = DEFAULT_BUCKETS,

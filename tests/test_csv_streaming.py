@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from ridelake.operators.cleaning import type_bookings
 from ridelake.operators.reports import utc_day
 from ridelake.operators.sessions import booking_sessions
@@ -76,4 +74,3 @@ def test_cohort_stream_restart_neither_loses_nor_double_counts(spark, tmp_path):
     cohort_stream.start_cohort_stream(spark, source, out, ckpt, as_of=dt.date(2025, 6, 30)).awaitTermination()
     got = sorted(tuple(r) for r in cohort_stream.read_count_table(spark, out).collect())
     assert got == [("OTHER", 2), ("RO", 1), ("ro", 1)]
-    assert F is not None

@@ -6,7 +6,6 @@ import datetime as dt
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from ridelake.operators import backfill, dates, windows
 from ridelake.operators.loads import LoadError
@@ -108,4 +107,4 @@ def test_purge_keeps_null_dates_and_refuses_empty_ranges(spark, db, tmp_path):
 def test_window_selection_pushes_the_date_range(spark, sf_small):
     from ridelake.plans.windows import window_daily
     plan = window_daily(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters" in plan and "created_at" in plan and F is not None
+    assert "PushedFilters" in plan and "created_at" in plan

@@ -70,7 +70,8 @@ def test_lowest_per_group_matches_sorting(spark):
     caps = {"x": 40, "y": 7}
     cap = F.when(F.col("g") == "x", 40).when(F.col("g") == "y", 7).otherwise(0)
     got = loads.lowest_per_group(df, ["g"], ["id", "amount"], cap, 40, salts=4)
-    key = lambda r: (r[1] is None, r[1] or 0, r[2])
+    def key(r):
+        return (r[1] is None, r[1] or 0, r[2])
     for g, n in caps.items():
         want = sorted([r for r in rows if r[0] == g], key=key)[:n]
         have = sorted([tuple(r) for r in got.where(F.col("g") == g).collect()], key=key)

@@ -56,7 +56,9 @@ def test_critical_check_that_cannot_run_fails_the_gate(spark, table):
 
 def test_spec_operators(spark):
     df = spark.createDataFrame([(1,), (2,), (3,), (None,)], "x int")
-    count = lambda spec: df.where(spec_predicate(df, spec)).count()
+    def count(spec):
+        return df.where(spec_predicate(df, spec)).count()
+
     assert count({"x": {"gt": 1}}) == 2
     assert count({"x": {"gte": 1, "lt": 3}}) == 2
     assert count({"x": {"lte": 2}}) == 2
