@@ -164,18 +164,25 @@ def booking_session_counters(typed_bookings: DataFrame,
 
 def booking_sessions(typed_bookings: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS,
                      reset_on_zero_gap: bool = False,
-                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                     sort_output: bool = False) -> DataFrame:
     """``(id_booking, id_passenger, id_session)``, one row per booking, repeats included.
 
     ``reset_on_zero_gap=True`` applies the historical resetting counter.
+    ``sort_output=True`` orders the rows by previous booking time, then booking id
+    (a range-partitioned global sort); by default the output is unordered.
     """
     counted = booking_session_counters(typed_bookings, gap_seconds, bucket_seconds)
     counter = "n_reset" if reset_on_zero_gap else "n_gap"
-    return counted.select(
+    out = counted.select(
         F.col("id").alias("id_booking"),
         "id_passenger",
         session_id("id_passenger", counter).alias("id_session"),
+        F.coalesce("prev_ts", "ts_date_created").alias("_previous"),
     )
+    if sort_output:
+        out = out.orderBy(F.col("_previous").asc_nulls_first(), F.col("id_booking").asc_nulls_first())
+    return out.drop("_previous")
 
 
 def booking_gaps(typed_bookings: DataFrame,

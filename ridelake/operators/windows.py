@@ -20,7 +20,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.operators.joins import BROADCAST_ROW_LIMIT
+# Largest expanded window table (pipelines × window days), in rows, that is broadcast.
+BROADCAST_ROW_LIMIT = 200_000
 
 
 def daily_windows(params: DataFrame, aod: dt.date | str) -> DataFrame:
