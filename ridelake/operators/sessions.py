@@ -66,14 +66,19 @@ def session_counters(
     The plan is stated as one SQL statement (see :data:`COUNTERS_SQL`), which
     Spark analyses once.
     """
+    return _counters_frame(COUNTERS_SQL, events, entity, ts, tie, gap_seconds, bucket_seconds, seed)
+
+
+def _counters_frame(template: str, events: DataFrame, entity: str, ts: str, tie: str,
+                    gap_seconds: int, bucket_seconds: int, seed: DataFrame | None) -> DataFrame:
     if bucket_seconds < 1 or gap_seconds < 0:
         raise ValueError("bucket_seconds must be >= 1 and gap_seconds >= 0")
     for name in (entity, ts, tie):
         if name not in events.columns:
             raise ValueError(f"no column {name!r}")
     seed_sql = SEED_SQL.format(entity=entity) if seed is not None else ""
-    query = COUNTERS_SQL.format(entity=entity, ts=ts, tie=tie, gap=int(gap_seconds),
-                                bucket=int(bucket_seconds), seed_rows=seed_sql)
+    query = template.format(entity=entity, ts=ts, tie=tie, gap=int(gap_seconds),
+                            bucket=int(bucket_seconds), seed_rows=seed_sql)
     frames = {"events": events}
     if seed is not None:
         frames["seed"] = seed
@@ -91,7 +96,7 @@ SEED_SQL = """
 
 # The four steps of the module docstring: in-bucket window, per-bucket summary,
 # carry across buckets, join back.
-COUNTERS_SQL = """
+COUNTERS_CTE = """
 WITH base AS (
   SELECT *, coalesce(CAST(`{entity}` AS STRING), '') AS _sk_key, `{entity}` IS NULL AS _sk_null,
          `{ts}` AS _sk_ts, unix_seconds(`{ts}`) AS _sk_sec, CAST(`{tie}` AS STRING) AS _sk_tie,
@@ -136,6 +141,10 @@ carried AS (
   FROM resets WHERE _sk_bucket IS NOT NULL OR _seed_n IS NULL
   WINDOW w AS (PARTITION BY _sk_key, _sk_null ORDER BY _sk_bucket NULLS FIRST
                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+"""
+
+# Row-level counters: the events joined to what their bucket carries in.
+COUNTERS_SQL = COUNTERS_CTE + """
 SELECT r.* EXCEPT (_sk_key, _sk_null, _sk_ts, _sk_sec, _sk_tie, _sk_bucket, _gap_in, _prev_in,
                    _brk_in, _cum_in, _reset_in),
        CASE WHEN r._sk_ts IS NOT NULL THEN coalesce(r._prev_in, c._prev_last) END AS prev_ts,
@@ -146,6 +155,32 @@ FROM rows r LEFT JOIN carried c
   ON r._sk_key = c._sk_key AND r._sk_null = c._sk_null AND r._sk_bucket = c._sk_bucket
 """
 
+# Per-entity state after the events (and the seed): time and gap-rule counter of
+# the last event, read off the per-bucket table (its last bucket ends at base + breaks).
+STATE_SQL = COUNTERS_CTE + """
+SELECT CASE WHEN _sk_null THEN NULL ELSE _sk_key END AS `{entity}`,
+       max(_last_ts) AS last_ts, max(_base + _within) AS last_n
+FROM based GROUP BY _sk_key, _sk_null
+"""
+
+
+def session_state(
+    events: DataFrame,
+    entity: str,
+    ts: str,
+    tie: str,
+    gap_seconds: int = DEFAULT_GAP_SECONDS,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    seed: DataFrame | None = None,
+) -> DataFrame:
+    """``(entity, last_ts, last_n)`` after ``events`` (and ``seed``), one row per entity.
+
+    This is the ``seed`` for the next events of the same entities. It is read off
+    the small per-bucket table, so it needs no pass over the events of its own;
+    entities of the seed without new events keep their values.
+    """
+    return _counters_frame(STATE_SQL, events, entity, ts, tie, gap_seconds, bucket_seconds, seed)
+
 
 def session_id(entity: Column | str, counter: Column | str) -> Column:
     """``<entity>_<counter>``, or the bare counter for a NULL entity; NULL without a counter."""

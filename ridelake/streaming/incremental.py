@@ -21,7 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.operators.cleaning import type_bookings
-from ridelake.operators.sessions import DEFAULT_GAP_SECONDS, session_counters, session_id
+from ridelake.operators.sessions import (
+    DEFAULT_GAP_SECONDS,
+    session_counters,
+    session_id,
+    session_state,
+)
 
 UNPARSED = "unparsed"
 STATE_SCHEMA = "id_passenger string, last_ts timestamp, last_n bigint"
@@ -45,25 +50,20 @@ class IncrementalSessions:
     def process_day(self, batch: DataFrame, day: dt.date, previous_day: dt.date | None) -> None:
         """Sessionize one day's bookings after the state left by ``previous_day``."""
         seed = self.state_after(previous_day) if previous_day is not None else None
-        counted = session_counters(type_bookings(batch), "id_passenger", "ts_date_created", "id",
+        typed = type_bookings(batch)
+        counted = session_counters(typed, "id_passenger", "ts_date_created", "id",
                                    gap_seconds=self.gap_seconds, seed=seed)
         rows = counted.select(
             F.col("id").alias("id_booking"), "id_passenger",
             session_id("id_passenger", "n_gap").alias("id_session"),
             F.lit(None).cast("timestamp").alias("last_ts"), F.lit(None).cast("long").alias("last_n"),
             F.lit("session").alias("kind"))
-        latest = counted.where(F.col("ts_date_created").isNotNull()).select(
-            "id_passenger", F.col("ts_date_created").alias("last_ts"), F.col("n_gap").alias("last_n"))
-        if seed is not None:
-            latest = seed.unionByName(latest)
-        # A passenger's newer bookings never lower its time or counter, so the next
-        # state is the per-passenger maximum; the aggregation's hash partitioning keeps
-        # the state's file count proportional to its size.
-        state = (latest.groupBy("id_passenger")
-                 .agg(F.max("last_ts").alias("last_ts"), F.max("last_n").alias("last_n"))
-                 .select(F.lit(None).cast("string").alias("id_booking"), "id_passenger",
-                         F.lit(None).cast("string").alias("id_session"), "last_ts", "last_n",
-                         F.lit("state").alias("kind")))
+        # The next state comes off the same per-bucket table, seed entities included.
+        latest = session_state(typed, "id_passenger", "ts_date_created", "id",
+                               gap_seconds=self.gap_seconds, seed=seed)
+        state = latest.select(F.lit(None).cast("string").alias("id_booking"), "id_passenger",
+                              F.lit(None).cast("string").alias("id_session"), "last_ts", "last_n",
+                              F.lit("state").alias("kind"))
         (rows.unionByName(state).write.mode("overwrite").partitionBy("kind")
          .parquet(self._batch_dir(day.isoformat())))
 

@@ -14,6 +14,7 @@ from ridelake.operators.sessions import (
     booking_sessions,
     session_counters,
     session_rule_diff,
+    session_state,
 )
 
 # Bookings on one day covering the gap rules: first row, inside the gap, exactly
@@ -126,3 +127,17 @@ def test_plan_has_no_python_and_one_big_exchange(spark):
     df = _bookings(spark, EDGE_ROWS)
     plan = booking_sessions(type_bookings(df))._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_state_is_read_off_the_bucket_table(spark):
+    rows = [(k, EPOCH + dt.timedelta(seconds=s), f"e{i}") for i, (k, s) in enumerate(
+        [("p", 0), ("p", 400), ("p", 9000), ("q", 50), (None, 10), (None, 700), ("q", 30000)])]
+    df = spark.createDataFrame(rows, "k string, ts timestamp, tie string")
+    direct = {(r.k, r.last_ts, r.last_n) for r in session_counters(df, "k", "ts", "tie", bucket_seconds=600)
+              .groupBy("k").agg(F.max("ts").alias("last_ts"), F.max("n_gap").alias("last_n")).collect()}
+    state = {tuple(r) for r in session_state(df, "k", "ts", "tie", bucket_seconds=600).collect()}
+    assert state == direct
+    seed = spark.createDataFrame([("z", EPOCH, 7)], "k string, last_ts timestamp, last_n bigint")
+    later = df.where(F.col("k") == "p").withColumn("ts", F.col("ts") + F.expr("INTERVAL 1 DAY"))
+    carried = {r.k: r.last_n for r in session_state(later, "k", "ts", "tie", seed=seed).collect()}
+    assert carried == {"z": 7, "p": 2}
