@@ -104,8 +104,13 @@ def top_passengers(bookings: DataFrame, n: int = 10) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "id_passenger", "bookings")
 
 
-def approx_daily_active_passengers(typed_bookings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct passengers per UTC day (HyperLogLog++, relative s.d. ``rsd``)."""
+def approx_daily_active_passengers(typed_bookings: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """Estimated distinct passengers per UTC day (HyperLogLog++, relative s.d. ``rsd``).
+
+    At ``rsd`` 0.005 each day's sketch has 65,536 registers (about 48 KB), so
+    register collisions stay rare even for days with a few dozen passengers,
+    where a single collision is already a few percent of the count.
+    """
     return (typed_bookings
             .where(F.col("ts_date_created").isNotNull() & F.col("id_passenger").isNotNull())
             .groupBy(utc_day("ts_date_created").alias("day"))
