@@ -117,13 +117,16 @@ def steps_frame(spark: SparkSession, done: Sequence[tuple[int, str, int]]) -> Da
 
 
 def lowest_per_group(df: DataFrame, groups: Sequence[Column | str], order: Sequence[str],
-                     cap: Column | int, max_cap: int, salts: int = 16) -> DataFrame:
+                     cap: Column | int, max_cap: int, salts: int = 64) -> DataFrame:
     """At most ``cap`` rows per group, those first in ``order`` (ascending, NULLs last).
 
-    Exact top-k in two rounds so no group lands whole in one task: rows are
-    first split by a hash salt and cut to ``cap`` per (group, salt) — with a
-    literal bound, Spark also applies the cut before the shuffle — then the
-    survivors (at most ``cap × salts`` per group) are ranked once more.
+    Exact top-k in two rounds, so no group lands whole in one task. The salt is
+    the input partition's index modulo ``salts``: every map task sends all its
+    rows of a group to one salt, so the partial cut Spark applies before the
+    shuffle (the bound is a literal) leaves at most ``cap`` rows per group and
+    task. Each (group, salt) then keeps its ``cap`` first rows, and the
+    survivors — at most ``cap × salts`` per group — are ranked once more. Any
+    salt assignment gives the same result; the salt only spreads the work.
     """
     if max_cap < 0:
         raise ValueError("max_cap must be non-negative")
@@ -133,7 +136,7 @@ def lowest_per_group(df: DataFrame, groups: Sequence[Column | str], order: Seque
     keyed = df.withColumns({f"_g{i}": g for i, g in enumerate(group_cols)})
     gnames = [f"_g{i}" for i in range(len(group_cols))]
     keyed = keyed.withColumns({"_cap": cap_col,
-                               "_salt": F.pmod(F.xxhash64(*df.columns), F.lit(salts))})
+                               "_salt": F.pmod(F.spark_partition_id(), F.lit(salts))})
     w1 = Window.partitionBy(*gnames, "_salt").orderBy(*ordering)
     first = (keyed.withColumn("_r", F.row_number().over(w1))
              .where((F.col("_r") <= F.col("_cap")) & (F.col("_r") <= max_cap)))
