@@ -1,44 +1,51 @@
 """Continuously maintained booking sessions.
 
-Bookings arrive as a stream of files in arrival order, some rows up to days
+Bookings arrive as a stream of files in arrival order, some rows hours or days
 after their creation time. A late row can split or merge sessions of rows that
-arrived before it, so the session table is kept by passenger *bucket*: every
-micro-batch
-
-1. appends its raw rows to a durable store, under a folder named by the batch
-   id and partitioned by passenger bucket (re-running a batch after a failure
-   overwrites its own folder, so the store stays exact);
-2. finds the passenger buckets the batch touched (at most ``buckets`` values);
-3. sessionizes again, from the store, only the passengers that received rows
-   (their whole history, with the same skew-safe sessionization as the batch
-   job), carries the other passengers of those buckets over unchanged, and
-   replaces the touched bucket partitions of the session table (dynamic
-   partition overwrite; the carried rows are checkpointed first so the table is
-   never read while it is replaced).
-
-Progress is checkpointed by Structured Streaming; a restart resumes with the
-next uncommitted batch and reaches the same final table. Once the whole input
-is consumed, the session table equals the batch result over all rows.
+arrived before it, but only rows at or after it (in the passenger's order by
+creation time, then id) can change. The session table therefore keeps, per
+booking, its parsed time and counter next to the session id, partitioned by a
+hash bucket of the passenger, and every micro-batch
+
+1. finds, per passenger with new rows, the earliest new (time, id);
+2. takes the passenger's counter state just before that point from the session
+   table (last earlier time and counter, a narrow aggregate, no window);
+3. re-sessionizes only the tail — earlier rows of the table from that point on
+   plus the new rows — seeded with that state, using the same skew-safe
+   sessionization as the batch job;
+4. rewrites the touched bucket partitions: every other row is carried over
+   unchanged (checkpointed first, so the table is never read while it is
+   replaced; dynamic partition overwrite).
+
+Each row records the micro-batch that added it; a re-run of a batch first drops
+that batch's rows, so a restart after a failure neither loses nor duplicates
+rows. Once the whole input is consumed, the session table equals the batch
+result over all rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.operators.cleaning import type_bookings
-from ridelake.operators.sessions import DEFAULT_GAP_SECONDS, booking_sessions
+from ridelake.operators.sessions import DEFAULT_GAP_SECONDS, session_counters, session_id
 
 BUCKET = "passenger_bucket"
 DEFAULT_BUCKETS = 64
+TABLE_COLUMNS = ["id_booking", "id_passenger", "id_session", "ts", "n", "batch_id"]
 
 
-def passenger_bucket(buckets: int) -> F.Column:
+def passenger_bucket(buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.coalesce(F.col("id_passenger"), F.lit("")),
                              F.col("id_passenger").isNull()), F.lit(buckets)).cast("int")
 
 
+def _same_passenger(left: DataFrame, right: DataFrame) -> Column:
+    return left["id_passenger"].eqNullSafe(right["id_passenger"])
+
+
 class SessionTableUpdater:
     """The ``foreachBatch`` function keeping a session table current."""
 
@@ -48,41 +55,53 @@ class SessionTableUpdater:
         self.buckets = buckets
         self.gap_seconds = gap_seconds
 
-    @property
-    def raw_dir(self) -> str:
-        return f"{self.state_dir}/raw"
-
     @property
     def sessions_dir(self) -> str:
         return f"{self.state_dir}/sessions"
 
+    def _sessionize(self, rows: DataFrame, seed: DataFrame | None, batch_id: int) -> DataFrame:
+        counted = session_counters(rows, "id_passenger", "ts", "id_booking",
+                                   gap_seconds=self.gap_seconds, seed=seed)
+        return counted.select(
+            "id_booking", "id_passenger", session_id("id_passenger", "n_gap").alias("id_session"),
+            "ts", F.col("n_gap").alias("n"), "batch_id")
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        staged = batch.select("id", "id_passenger", "date_created", "date_close") \
-            .withColumn(BUCKET, passenger_bucket(self.buckets))
-        batch_dir = f"{self.raw_dir}/batch={batch_id}"
-        staged.write.mode("overwrite").partitionBy(BUCKET).parquet(batch_dir)
-        arrived = spark.read.parquet(batch_dir)
-        touched = [r[BUCKET] for r in arrived.select(BUCKET).distinct().collect()]
+        arrived = (type_bookings(batch)
+                   .select(F.col("id").alias("id_booking"), "id_passenger",
+                           F.col("ts_date_created").alias("ts"))
+                   .withColumn("batch_id", F.lit(batch_id).cast("long"))
+                   .checkpoint())
+        touched = [r[0] for r in arrived.select(passenger_bucket(self.buckets)).distinct().collect()]
         if not touched:
             return
-        affected = arrived.select("id_passenger").distinct()
-
-        def same(df: DataFrame):
-            return df["id_passenger"].eqNullSafe(affected["id_passenger"])
-
-        # Partition pruning: only the touched buckets of the store are read, and only
-        # the passengers of this batch are sessionized again.
-        seen = spark.read.parquet(self.raw_dir).where(F.col(BUCKET).isin(touched))
-        history = seen.join(affected, same(seen), "left_semi")
-        content = (booking_sessions(type_bookings(history), self.gap_seconds)
-                   .withColumn(BUCKET, passenger_bucket(self.buckets)))
-        if self._has_sessions(spark):
-            # Sessions of other passengers in the touched buckets are carried over unchanged.
-            old = spark.read.parquet(self.sessions_dir).where(F.col(BUCKET).isin(touched))
-            content = old.join(affected, same(old), "left_anti").unionByName(content)
+        timed = arrived.where(F.col("ts").isNotNull())
+        untimed = arrived.where(F.col("ts").isNull()).select(
+            "id_booking", "id_passenger", F.lit(None).cast("string").alias("id_session"), "ts",
+            F.lit(None).cast("long").alias("n"), "batch_id")
+        if not self._has_sessions(spark):
+            content = self._sessionize(timed, None, batch_id).unionByName(untimed)
+        else:
+            old = (spark.read.parquet(self.sessions_dir)
+                   .where(F.col(BUCKET).isin(touched) & (F.col("batch_id") != batch_id))
+                   .drop(BUCKET))
+            start = timed.groupBy("id_passenger").agg(
+                F.min(F.struct("ts", "id_booking")).alias("_start"))
+            marked = old.join(start, _same_passenger(old, start), "left").drop(start["id_passenger"])
+            position = F.struct("ts", "id_booking")
+            in_tail = F.col("_start").isNotNull() & F.col("ts").isNotNull() & (position >= F.col("_start"))
+            kept = marked.where(~in_tail).drop("_start")
+            seed = (marked.where(F.col("_start").isNotNull() & F.col("ts").isNotNull()
+                                 & (position < F.col("_start")))
+                    .groupBy("id_passenger")
+                    .agg(F.max("ts").alias("last_ts"), F.max("n").alias("last_n")))
+            tail = (marked.where(in_tail).select("id_booking", "id_passenger", "ts", "batch_id")
+                    .unionByName(timed))
+            content = kept.unionByName(self._sessionize(tail, seed, batch_id)).unionByName(untimed)
             content = content.checkpoint()
-        (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (content.withColumn(BUCKET, passenger_bucket(self.buckets))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.sessions_dir))
 
     def _has_sessions(self, spark: SparkSession) -> bool:
@@ -110,4 +129,5 @@ def start_session_stream(spark: SparkSession, source_dir: str, state_dir: str,
 
 def read_session_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """The maintained session table: ``(id_booking, id_passenger, id_session)``."""
-    return spark.read.parquet(f"{state_dir.rstrip('/')}/sessions").drop(BUCKET)
+    return (spark.read.parquet(f"{state_dir.rstrip('/')}/sessions")
+            .select("id_booking", "id_passenger", "id_session"))

@@ -74,3 +74,14 @@ def test_cohort_stream_restart_neither_loses_nor_double_counts(spark, tmp_path):
     cohort_stream.start_cohort_stream(spark, source, out, ckpt, as_of=dt.date(2025, 6, 30)).awaitTermination()
     got = sorted(tuple(r) for r in cohort_stream.read_count_table(spark, out).collect())
     assert got == [("OTHER", 2), ("RO", 1), ("ro", 1)]
+
+
+def test_rerun_of_a_micro_batch_changes_nothing(spark, tmp_path):
+    state = str(tmp_path / "state")
+    updater = session_stream.SessionTableUpdater(state, buckets=4)
+    first, second = spark.createDataFrame(ROWS[:4], SCHEMA), spark.createDataFrame(ROWS[4:], SCHEMA)
+    updater(first, 0)
+    updater(second, 1)
+    updater(second, 1)  # the same batch again, as after a failure before its commit
+    got = sorted(tuple(r) for r in session_stream.read_session_table(spark, state).collect())
+    assert got == _expected(spark)
