@@ -29,13 +29,28 @@ def quarantine_reason(bookings: DataFrame) -> DataFrame:
     return bookings.select("id", "id_passenger", "date_created", "date_close", reason.alias("reason"))
 
 
-def write_quarantine(tagged: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Clean rows to one table, quarantined rows with their reason to another.
+def write_quarantine(tagged: DataFrame, path: str) -> str:
+    """Write clean rows and quarantined rows (with their reason) as two tables, in one pass.
 
-    Every row lands in exactly one of the two (``reason`` NULL or not).
+    Both land under ``path`` as the partitions ``outcome=clean`` and
+    ``outcome=quarantined`` of a single write, so the export is scanned and
+    parsed once; every row lands in exactly one of them. Read them back with
+    :func:`read_clean` and :func:`read_quarantined`.
     """
-    tagged.where(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(clean_path)
-    tagged.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(quarantine_path)
+    outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantined"))
+    tagged.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(path)
+    return path
+
+
+def read_clean(spark: SparkSession, path: str) -> DataFrame:
+    """Clean bookings written by :func:`write_quarantine` (the raw columns)."""
+    return (spark.read.parquet(path).where(F.col("outcome") == "clean")
+            .drop("outcome", "reason"))
+
+
+def read_quarantined(spark: SparkSession, path: str) -> DataFrame:
+    """Quarantined bookings written by :func:`write_quarantine`, with their reason."""
+    return spark.read.parquet(path).where(F.col("outcome") == "quarantined").drop("outcome")
 
 
 def latest_bookings(bookings: DataFrame) -> DataFrame:

@@ -85,3 +85,18 @@ def test_rerun_of_a_micro_batch_changes_nothing(spark, tmp_path):
     updater(second, 1)  # the same batch again, as after a failure before its commit
     got = sorted(tuple(r) for r in session_stream.read_session_table(spark, state).collect())
     assert got == _expected(spark)
+
+
+def test_quarantine_split_puts_every_row_in_one_table(spark, tmp_path):
+    from ridelake.operators import hygiene
+    # Made-up bookings: clean, missing passenger, bad times, close before creation.
+    rows = [("1", "p", "2024-01-01 10:00:00", None), ("2", " ", "2024-01-01 10:00:00", None),
+            ("3", "p", "N/A", None), ("4", "p", "2024-01-01 10:00:00", "later"),
+            ("5", "p", "2024-01-01 10:00:00", "2024-01-01 09:00:00"), ("1", "p", "2024-01-01 10:00:00", None)]
+    path = hygiene.write_quarantine(hygiene.quarantine_reason(spark.createDataFrame(rows, SCHEMA)),
+                                    str(tmp_path / "validated"))
+    clean = sorted(r.id for r in hygiene.read_clean(spark, path).collect())
+    held = sorted((r.id, r.reason) for r in hygiene.read_quarantined(spark, path).collect())
+    assert clean == ["1", "1"]
+    assert held == [("2", "missing_passenger"), ("3", "bad_created"), ("4", "bad_close"),
+                    ("5", "close_before_created")]
