@@ -30,6 +30,7 @@ CASES = [
     (windows.daily_params_job, windows.DAILY_PARAMS_JOB_SQL),
     (windows.window_offset_day, windows.WINDOW_OFFSET_DAY_SQL),
     (windows.window_trailing, windows.WINDOW_TRAILING_SQL),
+    (windows.top_rows_capped, windows.TOP_ROWS_CAPPED_SQL),
     (windows.date_spine, windows.DATE_SPINE_SQL),
     (windows.date_chunks, windows.DATE_CHUNKS_SQL),
     (windows.backfill_select, windows.BACKFILL_SELECT_SQL),
