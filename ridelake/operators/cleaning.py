@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ridelake.functions.parsing import country_or_other, parse_leading_date, parse_utc_timestamp
 
