@@ -2,15 +2,28 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ridelake.llm import mixing, pii
-from ridelake.llm.tables import read
+from ridelake.llm import language, mixing, packing, pii
+from ridelake.llm.tables import read, split_by_checksum
 
 # The key under which pseudonyms of this corpus are linked; a deployment sets its own.
 PSEUDONYM_KEY = "corpus"
 
 
+def token_ranks() -> str:
+    """The rank file of the 50k byte-level vocabulary in the folder of tokenizers."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 1024 tokens."""
+    return packing.pack(read(spark, tables_dir, "documents"), token_ranks())
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document the weighted mix of all sources takes."""
     return mixing.mix_report(read(spark, tables_dir, "documents"))
@@ -20,3 +33,13 @@ def private_data_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its personal data replaced by format-preserving pseudonyms."""
     docs = read(spark, tables_dir, "documents")
     return pii.pseudonymize(docs, PSEUDONYM_KEY)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones."""
+    docs = read(spark, tables_dir, "documents")
+    held_out = split_by_checksum("doc_id", 3, 1)
+    profiles = language.learn_profiles(docs.filter(~held_out))
+    found = language.identify(docs.select("doc_id", "text"), profiles)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred",
+                        F.col("lang_score").alias("score"))
