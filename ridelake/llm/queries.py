@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm import language, mixing, packing, pii
+from ridelake.llm import language, mixing, packing, pii, quality
 from ridelake.llm.tables import read, split_by_checksum
 
 # The key under which pseudonyms of this corpus are linked; a deployment sets its own.
@@ -43,3 +43,13 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = language.identify(docs.select("doc_id", "text"), profiles)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred",
                         F.col("lang_score").alias("score"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score of every document, learned from three quarters of the labelled ones."""
+    docs, labels = read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")
+    held_out = split_by_checksum("doc_id", 4, 2)
+    model = quality.learn(docs.filter(~held_out),
+                          labels.filter(~held_out).select("doc_id", F.col("quality").alias("label")))
+    return quality.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
