@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm import language, mixing, packing, pii, quality
+from ridelake.llm import language, mixing, packing, pii, quality, toxicity
 from ridelake.llm.tables import read, split_by_checksum
 
 # The key under which pseudonyms of this corpus are linked; a deployment sets its own.
@@ -53,3 +53,14 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
                           labels.filter(~held_out).select("doc_id", F.col("quality").alias("label")))
     return quality.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score of every document, learned from two thirds of the labelled ones."""
+    docs, labels = read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")
+    held_out = split_by_checksum("doc_id", 3, 1)
+    model = toxicity.learn(docs.filter(~held_out),
+                           labels.filter(~held_out).select("doc_id", F.col("toxic").alias("label")))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"),
+        "spans")
