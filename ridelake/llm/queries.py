@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm import language, mixing, packing, pii, quality, topk, toxicity
+from ridelake.llm import language, mixing, ngram_join, packing, pii, quality, topk, toxicity
 from ridelake.llm.tables import read, split_by_checksum
 
 # The key under which pseudonyms of this corpus are linked; a deployment sets its own.
@@ -70,3 +70,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors to every twentieth one."""
     vectors = read(spark, tables_dir, "embeddings")
     return topk.top_k(vectors.filter(F.col("vec_id") % 20 == 0), vectors)
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return ngram_join.similar_documents(read(spark, tables_dir, "documents"))

@@ -29,3 +29,13 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 def split_by_checksum(key: str, parts: int, part: int) -> Column:
     """True for the rows whose key, written as text, has this CRC-32 remainder."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % parts == part
+
+
+# Ids that may be sent to every executor at once; longer lists are joined by a shuffle.
+BROADCAST_IDS = 2_000_000
+
+
+def only(docs: DataFrame, ids: DataFrame, keep: bool = True) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is among ``ids``, or with ``keep`` false the others."""
+    small = ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
+    return docs.join(F.broadcast(ids) if small else ids, "doc_id", "left_semi" if keep else "left_anti")
