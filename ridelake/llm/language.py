@@ -113,16 +113,21 @@ class Profiles:
 def identify(docs: DataFrame, profiles: dict[str, np.ndarray], size: int = PROFILE) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``lang_score`` (0 to 1), from ``text`` alone.
 
-    Texts that are null or have no letter, and all texts when nothing was learned, get
-    ``und`` and 0. Columns of these two names are replaced; all others pass through.
+    Texts that are null or have no letter get ``und`` and 0. When no language was learned,
+    the others get null and 0. Columns of these two names are replaced; all others pass
+    through.
     """
     names = [f.name for f in docs.schema if f.name not in ("lang_pred", "lang_score")]
     table = Profiles(profiles, size) if profiles else None
 
+    def language(text: str | None) -> tuple[str | None, float]:
+        if table:
+            return table.identify(text)
+        return (None if len(grams(text)[0]) else UNDETERMINED), 0.0
+
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [table.identify(text.as_py()) if table else (UNDETERMINED, 0.0)
-                     for text in batch.column(names.index("text"))]
+            found = [language(text.as_py()) for text in batch.column(names.index("text"))]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array([f[0] for f in found], pa.string()),
                  pa.array([f[1] for f in found], pa.float64())],
