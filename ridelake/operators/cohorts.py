@@ -52,9 +52,9 @@ def new_passengers_backfill(typed_passengers: DataFrame, first_as_of: dt.date |
                             last_as_of: dt.date | str, days: int = DEFAULT_DAYS) -> DataFrame:
     """``(as_of, country_code, Total_newBooking)`` for every as-of date in a range.
 
-    Instead of one job per as-of date, each registration is expanded to the
-    as-of dates whose cohort contains it (at most ``days`` of them, bounded by
-    the range), then counted once per ``(as_of, country)``: one scan, one shuffle.
+    Registrations are first counted per day and country. Each of these counts is then
+    expanded to the as-of dates whose cohort contains its day (at most ``days`` of them,
+    bounded by the range) and summed, so passenger rows are never multiplied.
     """
     first, last = _as_date(first_as_of), _as_date(last_as_of)
     if first > last:
@@ -63,11 +63,11 @@ def new_passengers_backfill(typed_passengers: DataFrame, first_as_of: dt.date |
     # A registration on day d belongs to as_of when as_of < d + days, i.e. as_of <= d + days - 1.
     lo = F.lit(first)
     hi = F.least(F.lit(last), F.date_add(d, days - 1))
-    candidates = typed_passengers.where(d.isNotNull() & (F.date_add(d, days - 1) >= lo))
-    expanded = candidates.select(
-        F.explode(F.sequence(lo, hi)).alias("as_of"), "country_code")
+    per_day = (typed_passengers.where(d.isNotNull() & (F.date_add(d, days - 1) >= lo))
+               .groupBy("dt_date_registered", "country_code").agg(F.count(F.lit(1)).alias("_n")))
+    expanded = per_day.select(F.explode(F.sequence(lo, hi)).alias("as_of"), "country_code", "_n")
     return (expanded.groupBy("as_of", "country_code")
-            .agg(F.count(F.lit(1)).alias("Total_newBooking")))
+            .agg(F.sum("_n").cast("long").alias("Total_newBooking")))
 
 
 def new_passenger_bookings(typed_passengers: DataFrame, bookings: DataFrame,

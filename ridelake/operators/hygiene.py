@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.parsing import country_or_other, normalize_code, parse_utc_timestamp
 from ridelake.operators.cleaning import type_bookings
+from ridelake.operators.loads import repoint_table
 
 # Quarantine rules, in the order they are checked.
 QUARANTINE_RULES = ("missing_passenger", "bad_created", "bad_close", "close_before_created")
@@ -29,28 +30,18 @@ def quarantine_reason(bookings: DataFrame) -> DataFrame:
     return bookings.select("id", "id_passenger", "date_created", "date_close", reason.alias("reason"))
 
 
-def write_quarantine(tagged: DataFrame, path: str) -> str:
-    """Write clean rows and quarantined rows (with their reason) as two tables, in one pass.
+def write_quarantine(tagged: DataFrame, path: str, clean_table: str, quarantined_table: str) -> None:
+    """Write clean rows to one table and quarantined rows, with their reason, to another.
 
-    Both land under ``path`` as the partitions ``outcome=clean`` and
-    ``outcome=quarantined`` of a single write, so the export is scanned and
-    parsed once; every row lands in exactly one of them. Read them back with
-    :func:`read_clean` and :func:`read_quarantined`.
+    One pass writes both as folders under ``path``, so the export is scanned and parsed once
+    and every row lands in exactly one of them; each folder is then registered as its table.
     """
+    spark = tagged.sparkSession
     outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantined"))
     tagged.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(path)
-    return path
-
-
-def read_clean(spark: SparkSession, path: str) -> DataFrame:
-    """Clean bookings written by :func:`write_quarantine` (the raw columns)."""
-    return (spark.read.parquet(path).where(F.col("outcome") == "clean")
-            .drop("outcome", "reason"))
-
-
-def read_quarantined(spark: SparkSession, path: str) -> DataFrame:
-    """Quarantined bookings written by :func:`write_quarantine`, with their reason."""
-    return spark.read.parquet(path).where(F.col("outcome") == "quarantined").drop("outcome")
+    for table, folder, columns in ((clean_table, "clean", tagged.drop("reason")),
+                                   (quarantined_table, "quarantined", tagged)):
+        spark.catalog.createTable(table, f"{path}/outcome={folder}", "parquet", columns.schema)
 
 
 def latest_bookings(bookings: DataFrame) -> DataFrame:
@@ -78,11 +69,7 @@ def merge_bookings(spark: SparkSession, table: str, export: DataFrame, new_locat
     current = spark.table(table).select("id", "id_passenger", "date_created", "date_close")
     incoming = export.select("id", "id_passenger", "date_created", "date_close")
     merged = latest_bookings(current.unionByName(incoming))
-    schema_cols = spark.table(table).columns
-    merged.select(*schema_cols).write.parquet(new_location)
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{new_location}'")
-    spark.catalog.refreshTable(table)
-    return spark.table(table).count()
+    return repoint_table(spark, table, merged, new_location)
 
 
 def passenger_conflicts(passengers: DataFrame) -> DataFrame:
@@ -109,13 +96,6 @@ def latest_load_per_id(rows: DataFrame, id_col: str = "id", load_col: str = "ins
                          for c in rows.columns])
 
 
-def rewrite_table(spark: SparkSession, table: str, content: DataFrame, new_location: str) -> None:
-    """Replace a table's content: write to a new location, then point the table there."""
-    content.select(*spark.table(table).columns).write.parquet(new_location)
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{new_location}'")
-    spark.catalog.refreshTable(table)
-
-
 def country_code_variants(passengers: DataFrame) -> DataFrame:
     """Each raw country spelling (NULL included), its normalised code and its row count."""
     return (passengers.groupBy("country_code").agg(F.count(F.lit(1)).alias("rows"))

@@ -42,6 +42,24 @@ def target_schema(spark: SparkSession, target: str) -> T.StructType:
         raise LoadError(f"target table {target!r} does not exist") from exc
 
 
+def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+
+
+def repoint_table(spark: SparkSession, table: str, content: DataFrame, new_location: str) -> int:
+    """Replace an unpartitioned table's content: write it to a new location, then point the
+    table there. Partitions keep their own locations, so partitioned tables are refused.
+    Returns the rows written."""
+    if partition_columns(spark, table):
+        raise LoadError(f"{table} is partitioned; replace or drop its partitions instead")
+    observation = Observation()
+    (content.select(*spark.table(table).columns).observe(observation, F.count(F.lit(1)).alias("rows"))
+     .write.parquet(new_location))
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{new_location}'")
+    spark.catalog.refreshTable(table)
+    return int(observation.get["rows"])
+
+
 def align_to_target(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the target's columns, in the target's order, by name from ``df``."""
     missing = [f.name for f in schema.fields if f.name not in df.columns]

@@ -19,8 +19,10 @@ grouped aggregation whose map-side partial aggregation keeps hot keys cheap.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -129,6 +131,19 @@ def _status(spec: CheckSpec, observed: int | None) -> str:
     return "fail" if spec.is_critical else "warn"
 
 
+def _row_counts(df: DataFrame, predicates: list[Column]) -> list[int]:
+    wanted = reduce(or_, predicates)
+    row = df.where(wanted).agg(*[F.count_if(p).alias(f"c{i}") for i, p in enumerate(predicates)]).first()
+    return [int(n) for n in row]
+
+
+def _row_count_or_problem(df: DataFrame, predicate: Column) -> int | str:
+    try:
+        return _row_counts(df, [predicate])[0]
+    except Exception as exc:  # surfaced in the report as an error
+        return str(exc).splitlines()[0]
+
+
 def evaluate_checks(specs: Iterable[CheckSpec],
                     resolve: Callable[[str], DataFrame | None]) -> list[CheckResult]:
     """Evaluate every check; nothing is judged until all metrics are known.
@@ -176,16 +191,15 @@ def evaluate_checks(specs: Iterable[CheckSpec],
         except Exception as exc:  # surfaced in the report as an error
             results[spec.check_id] = CheckResult(spec, None, str(exc).splitlines()[0])
 
-    # Row counts: one scan per table, one count_if per check.
+    # Row counts: one scan per table, limited to rows that some check wants.
     for name, jobs in count_jobs.items():
-        df = tables[name]
         try:
-            row = df.agg(*[F.count_if(p).alias(f"c{i}") for i, (_, p) in enumerate(jobs)]).first()
-            for i, (spec, _) in enumerate(jobs):
-                results[spec.check_id] = CheckResult(spec, int(row[f"c{i}"]))
-        except Exception as exc:
-            for spec, _ in jobs:
-                results[spec.check_id] = CheckResult(spec, None, str(exc).splitlines()[0])
+            counts = _row_counts(tables[name], [p for _, p in jobs])
+        except Exception:  # some check cannot run: count each alone, so that only it fails
+            counts = [_row_count_or_problem(tables[name], p) for _, p in jobs]
+        for (spec, _), count in zip(jobs, counts):
+            problem = count if isinstance(count, str) else None
+            results[spec.check_id] = CheckResult(spec, None if problem else count, problem)
 
     ordered = [results[s.check_id] for s in specs]
     for result in ordered:
@@ -212,23 +226,33 @@ def gate(results: Sequence[CheckResult], report: DataFrame) -> None:
 
 
 def specs_from_rows(rows: Iterable[Any]) -> list[CheckSpec]:
-    """Check specifications from rows shaped like the ``dq_checks`` table."""
+    """Check specifications from table rows or dictionaries; every entry but the metric and
+    the table may be absent. Checks without an id are numbered by position."""
     specs = []
-    for r in rows:
-        threshold = r["threshold"]
+    for position, row in enumerate(rows, 1):
+        check = row.asDict(recursive=True) if hasattr(row, "asDict") else row
+        threshold = check.get("threshold") or {}
+        keys = check.get("key_cols", check.get("key_col"))
         specs.append(CheckSpec(
-            check_id=int(r["check_id"]),
-            metric_name=r["metric_name"],
-            table_name=r["table_name"],
-            key_by_val=r["key_by_val"],
-            key_cols=tuple(r["key_cols"]) if r["key_cols"] is not None else None,
-            lower=None if threshold is None else threshold["lower"],
-            upper=None if threshold is None else threshold["upper"],
-            critical=r["criticality"],
+            check_id=int(check.get("check_id", position)),
+            metric_name=check["metric_name"],
+            table_name=check["table_name"] if "table_name" in check else check["tableName"],
+            key_by_val=check.get("key_by_val"),
+            key_cols=(keys,) if isinstance(keys, str) else tuple(keys) if keys is not None else None,
+            lower=threshold.get("lower"),
+            upper=threshold.get("upper"),
+            critical=check.get("criticality"),
         ))
     return specs
 
 
+def specs_from_dictionary(checks: Mapping[str, Mapping[str, Any]] | Iterable[Mapping[str, Any]]) -> list[CheckSpec]:
+    """Specifications given as a list of checks, or as checks keyed by their metric's name."""
+    if isinstance(checks, Mapping):
+        checks = [{"metric_name": name, **check} for name, check in checks.items()]
+    return specs_from_rows(checks)
+
+
 def slice_checks(df: DataFrame, date_col: str, key_cols: Sequence[str], id_col: str,
                  start, end, row_lower: int = 1, dup_upper: int = 0) -> DataFrame:
     """Row-count and duplicate-id checks for every (date, keys...) slice in ``[start, end]``.

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.operators.hygiene import passenger_countries
-from ridelake.operators.sessions import session_id
+from ridelake.operators.sessions import DEFAULT_GAP_SECONDS, session_id
 
 
 def utc_day(ts: Column | str) -> Column:
@@ -59,13 +59,13 @@ def country_session_stats(counted: DataFrame, passengers: DataFrame) -> DataFram
     A booking counts under every code its passenger carries; bookings of NULL
     or unknown passengers are left out.
     """
-    per_session = _per_session(counted).where(F.col("id_passenger").isNotNull())
+    per_passenger = passenger_session_stats(counted).where(F.col("id_passenger").isNotNull())
     pairs = passenger_countries(passengers)
-    joined = per_session.join(pairs, per_session["id_passenger"] == pairs["id"], "inner")
+    joined = per_passenger.join(pairs, per_passenger["id_passenger"] == pairs["id"], "inner")
     return (joined.groupBy("country_code")
-            .agg(F.count_distinct("id_passenger").alias("passengers"),
-                 F.count(F.lit(1)).alias("sessions"),
-                 F.sum("_n").cast("long").alias("bookings")))
+            .agg(F.count(F.lit(1)).alias("passengers"),
+                 F.sum("sessions").cast("long").alias("sessions"),
+                 F.sum("bookings").cast("long").alias("bookings")))
 
 
 def daily_bookings_by_country(typed_bookings: DataFrame, passengers: DataFrame) -> DataFrame:
@@ -83,16 +83,17 @@ def daily_bookings_by_country(typed_bookings: DataFrame, passengers: DataFrame)
                  F.count_distinct("id_passenger").alias("passengers")))
 
 
-def daily_sessions(counted: DataFrame) -> DataFrame:
-    """Sessions started and bookings made per UTC day."""
-    rows = sessioned(counted).where(F.col("id_session").isNotNull())
-    bookings = rows.groupBy("day").agg(F.count(F.lit(1)).alias("bookings"))
-    starts = (rows.groupBy("id_session").agg(F.min("ts_date_created").alias("_start"))
-              .groupBy(utc_day("_start").alias("day"))
-              .agg(F.count(F.lit(1)).alias("sessions_started")))
-    return (bookings.join(starts, "day", "left")
-            .select("day", F.coalesce("sessions_started", F.lit(0)).cast("long").alias("sessions_started"),
-                    "bookings"))
+def daily_sessions(counted: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """Sessions started and bookings made per UTC day.
+
+    A booking starts a session when its passenger has no earlier one or the gap is too long.
+    """
+    gap = F.unix_seconds("ts_date_created") - F.unix_seconds("prev_ts")
+    starts = F.col("prev_ts").isNull() | (gap > gap_seconds)
+    return (counted.where(F.col("ts_date_created").isNotNull())
+            .groupBy(utc_day("ts_date_created").alias("day"))
+            .agg(F.count_if(starts).cast("long").alias("sessions_started"),
+                 F.count(F.lit(1)).alias("bookings")))
 
 
 def top_passengers(bookings: DataFrame, n: int = 10) -> DataFrame:

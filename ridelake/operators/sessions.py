@@ -19,15 +19,19 @@ Instead each entity's timeline is cut into fixed time buckets:
 
 1. A window over ``(entity, bucket)`` computes, inside each bucket, the lag,
    the running count of breaks and the running "last reset" value.
-2. The bucketed rows are aggregated to one row per ``(entity, bucket)``: first
-   and last time, number of internal breaks, last internal reset. This reuses
-   the window's hash partitioning, so it adds no exchange.
+2. The rows are aggregated to one row per ``(entity, bucket)``: first and last
+   time, number of internal breaks, last internal reset.
 3. A window over the small bucket table, per entity in bucket order, turns the
    bucket rows into carried-in values: previous event time, counter base and
    last reset before the bucket. Even the hottest entity has only one row per
    bucket here.
-4. The bucket table joins back to the events on ``(entity, bucket)``; the event
-   side keeps its partitioning, so the large side is shuffled exactly once.
+4. The bucket table joins back to the events on ``(entity, bucket)``.
+
+Steps 1 and 2 read the events separately, the second reading times and keys only.
+That makes three hash exchanges: all columns by ``(entity, bucket)``, the narrow
+columns likewise, and the bucket table by entity; small bucket tables are
+broadcast for the join. Events without a time are spread by a hash of their id over
+buckets far before any real time, so they never gather in one task either.
 
 The final counter is ``base + running breaks``; with the reset rule it is that
 minus the latest reset value seen so far. The result is independent of input
@@ -42,6 +46,16 @@ from pyspark.sql import functions as F
 DEFAULT_GAP_SECONDS = 300
 DEFAULT_BUCKET_SECONDS = 6 * 3600
 
+# Buckets of events without a time: so many, from this one downwards.
+UNTIMED_BUCKETS = 4096
+FIRST_UNTIMED_BUCKET = -10**15
+
+
+def time_bucket(ts: Column, tie: Column, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> Column:
+    """The time bucket of an event, or one of many others by a hash of ``tie`` without a time."""
+    spread = F.lit(FIRST_UNTIMED_BUCKET) - F.pmod(F.xxhash64(tie), F.lit(UNTIMED_BUCKETS))
+    return F.coalesce(F.floor(F.unix_seconds(ts) / bucket_seconds).cast("long"), spread.cast("long"))
+
 
 def session_counters(
     events: DataFrame,
@@ -78,7 +92,8 @@ def _counters_frame(template: str, events: DataFrame, entity: str, ts: str, tie:
             raise ValueError(f"no column {name!r}")
     seed_sql = SEED_SQL.format(entity=entity) if seed is not None else ""
     query = template.format(entity=entity, ts=ts, tie=tie, gap=int(gap_seconds),
-                            bucket=int(bucket_seconds), seed_rows=seed_sql)
+                            bucket=int(bucket_seconds), seed_rows=seed_sql,
+                            untimed=FIRST_UNTIMED_BUCKET, spread=UNTIMED_BUCKETS)
     frames = {"events": events}
     if seed is not None:
         frames["seed"] = seed
@@ -100,7 +115,8 @@ COUNTERS_CTE = """
 WITH base AS (
   SELECT *, coalesce(CAST(`{entity}` AS STRING), '') AS _sk_key, `{entity}` IS NULL AS _sk_null,
          `{ts}` AS _sk_ts, unix_seconds(`{ts}`) AS _sk_sec, CAST(`{tie}` AS STRING) AS _sk_tie,
-         floor(unix_seconds(`{ts}`) / {bucket}) AS _sk_bucket
+         coalesce(CAST(floor(unix_seconds(`{ts}`) / {bucket}) AS BIGINT),
+                  {untimed} - pmod(xxhash64(CAST(`{tie}` AS STRING)), {spread})) AS _sk_bucket
   FROM {{events}}),
 lagged AS (
   SELECT *, _sk_sec - unix_seconds(lag(_sk_ts) OVER w) AS _gap_in, lag(_sk_ts) OVER w AS _prev_in

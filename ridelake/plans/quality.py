@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,6 +89,44 @@ def dq_suite_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report
 
 
+# The January checks as callers write them: a list of checks, or checks keyed by metric.
+JANUARY_CHECKS = {
+    "list": [
+        {"metric_name": "RCountCheck", "table_name": "session_tgt",
+         "key_by_val": {**JANUARY_LOADS_SPEC, "data": "data1"}, "threshold": {"lower": 1}, "criticality": True},
+        {"metric_name": "DuplicateCheck", "table_name": "session_tgt", "key_by_val": JANUARY_LOADS_SPEC,
+         "key_cols": ["data"], "threshold": {"upper": 0}, "criticality": True},
+    ],
+    "keyed": {
+        "RcountCheck": {"tableName": "session_tgt", "key_by_val": {**JANUARY_LOADS_SPEC, "data": "data1"},
+                        "threshold": {"lower": 1}, "criticality": True},
+        "DuplicateCheck": {"tableName": "session_tgt", "key_by_val": JANUARY_LOADS_SPEC, "key_col": "data",
+                           "threshold": {"upper": 0}, "criticality": True},
+    },
+}
+
+
+def _dictionary_results(spark: SparkSession, tables_dir: str, checks) -> list[quality.CheckResult]:
+    return quality.evaluate_checks(quality.specs_from_dictionary(checks), _resolver(spark, tables_dir))
+
+
+def dq_dictionary_report(spark: SparkSession, tables_dir: str, shapes=None) -> DataFrame:
+    """One verdict per check for checks passed as dictionaries, in every given shape."""
+    reports = [quality.report_frame(spark, _dictionary_results(spark, tables_dir, checks))
+               .select(F.lit(shape).alias("shape"), "metric_name", "table_name", "observed", "lower",
+                       "upper", "critical", "status")
+               for shape, checks in (shapes or JANUARY_CHECKS).items()]
+    return reduce(DataFrame.unionByName, reports)
+
+
+def dq_dictionary_job(spark: SparkSession, tables_dir: str, checks) -> DataFrame:
+    """Run checks passed as a dictionary or list: report, then raise when one failed."""
+    results = _dictionary_results(spark, tables_dir, checks)
+    report = quality.report_frame(spark, results)
+    quality.gate(results, report)
+    return report
+
+
 def load_check_specs(spark: SparkSession, tables_dir: str) -> list[quality.CheckSpec]:
     """The rows of the ``dq_checks`` configuration table (small, bounded) as specs."""
     return quality.specs_from_rows(read_table(spark, tables_dir, "dq_checks").collect())

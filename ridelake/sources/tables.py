@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -16,12 +14,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern, on whatever file system Spark resolves it to."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().toString() for status in fs.globStatus(path) or []]
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    return bool(matching_paths(spark, path))
+
+
 def table_exists(spark: SparkSession, tables_dir: str, name: str) -> bool:
-    """Whether a tables folder holds the named table (local or Hadoop file system)."""
-    path = table_path(tables_dir, name)
-    if "://" not in path:
-        return os.path.exists(path)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    """Whether a tables folder holds the named table."""
+    return path_exists(spark, table_path(tables_dir, name))

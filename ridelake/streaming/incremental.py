@@ -1,102 +1,67 @@
 """Booking sessions maintained in daily batches.
 
-Batches arrive one UTC creation day at a time, in ascending order, followed by
-one batch of rows without a usable creation time. Because a day's bookings all
-come after every earlier day's bookings of the same passenger, a new day never
-changes earlier session ids: it only needs, per passenger, the time and counter
-of the last booking seen so far. That small per-passenger state is carried from
-batch to batch and seeds the skew-safe sessionization of the new day.
-
-Each batch is persisted with one write: its session rows and the state after it
-go to ``<state_dir>/batches/day=<day>/kind=session|state``. Re-running a batch
-replaces exactly that folder, so a re-run after a failure leaves the tables as
-one clean run would.
+Batches arrive one UTC creation day at a time, followed by one batch of rows without a usable
+creation time. Each batch is one pass over the day's bookings and one write of the day's
+folder; earlier days are neither read nor rewritten (see
+:mod:`ridelake.streaming.session_store`). A finished day is marked by Spark's success file.
+A run goes on after the finished days; running a day again replaces exactly its folder.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.operators.cleaning import type_bookings
-from ridelake.operators.sessions import (
-    DEFAULT_GAP_SECONDS,
-    session_counters,
-    session_id,
-    session_state,
-)
+from ridelake.operators.sessions import DEFAULT_GAP_SECONDS
+from ridelake.sources.tables import path_exists
+from ridelake.streaming.session_store import STORED, resolved_sessions, stored_rows
 
 UNPARSED = "unparsed"
-STATE_SCHEMA = "id_passenger string, last_ts timestamp, last_n bigint"
 
 
 class IncrementalSessions:
-    """Session rows and per-passenger state of every processed batch under ``state_dir``."""
+    """The numbered bookings of every processed day under ``state_dir``."""
 
-    def __init__(self, spark: SparkSession, state_dir: str,
-                 gap_seconds: int = DEFAULT_GAP_SECONDS):
+    def __init__(self, spark: SparkSession, state_dir: str, gap_seconds: int = DEFAULT_GAP_SECONDS):
         self.spark = spark
-        self.state_dir = state_dir.rstrip("/")
+        self.days_dir = f"{state_dir.rstrip('/')}/days"
         self.gap_seconds = gap_seconds
 
-    def _batch_dir(self, tag: str) -> str:
-        return f"{self.state_dir}/batches/day={tag}"
-
-    def state_after(self, day: dt.date) -> DataFrame:
-        return self.spark.read.schema(STATE_SCHEMA).parquet(f"{self._batch_dir(day.isoformat())}/kind=state")
-
-    def process_day(self, batch: DataFrame, day: dt.date, previous_day: dt.date | None) -> None:
-        """Sessionize one day's bookings after the state left by ``previous_day``."""
-        seed = self.state_after(previous_day) if previous_day is not None else None
-        typed = type_bookings(batch)
-        counted = session_counters(typed, "id_passenger", "ts_date_created", "id",
-                                   gap_seconds=self.gap_seconds, seed=seed)
-        rows = counted.select(
-            F.col("id").alias("id_booking"), "id_passenger",
-            session_id("id_passenger", "n_gap").alias("id_session"),
-            F.lit(None).cast("timestamp").alias("last_ts"), F.lit(None).cast("long").alias("last_n"),
-            F.lit("session").alias("kind"))
-        # The next state comes off the same per-bucket table, seed entities included.
-        latest = session_state(typed, "id_passenger", "ts_date_created", "id",
-                               gap_seconds=self.gap_seconds, seed=seed)
-        state = latest.select(F.lit(None).cast("string").alias("id_booking"), "id_passenger",
-                              F.lit(None).cast("string").alias("id_session"), "last_ts", "last_n",
-                              F.lit("state").alias("kind"))
-        (rows.unionByName(state).write.mode("overwrite").partitionBy("kind")
-         .parquet(self._batch_dir(day.isoformat())))
-
-    def process_unparsed(self, batch: DataFrame) -> None:
-        """Rows without a usable creation time get a NULL session and change nothing else."""
-        typed = type_bookings(batch).where(F.col("ts_date_created").isNull())
-        (typed.select(F.col("id").alias("id_booking"), "id_passenger",
-                      F.lit(None).cast("string").alias("id_session"),
-                      F.lit(None).cast("timestamp").alias("last_ts"),
-                      F.lit(None).cast("long").alias("last_n"), F.lit("session").alias("kind"))
-         .write.mode("overwrite").partitionBy("kind").parquet(self._batch_dir(UNPARSED)))
+    def _day_dir(self, day: str) -> str:
+        return f"{self.days_dir}/day={day}"
+
+    def is_finished(self, day: str) -> bool:
+        return path_exists(self.spark, f"{self._day_dir(day)}/_SUCCESS")
+
+    def process(self, batch: DataFrame, day: str) -> None:
+        """Number one day's bookings and replace the day's folder."""
+        typed = type_bookings(batch).select(F.col("id").alias("id_booking"), "id_passenger",
+                                            F.col("ts_date_created").alias("ts"))
+        stored_rows(typed, self.gap_seconds).write.mode("overwrite").parquet(self._day_dir(day))
 
     def session_table(self) -> DataFrame:
         """``(id_booking, id_passenger, id_session)`` over every processed batch."""
-        return (self.spark.read.parquet(f"{self.state_dir}/batches")
-                .where(F.col("kind") == "session")
-                .select("id_booking", "id_passenger", "id_session"))
+        stored = self.spark.read.schema(f"{STORED}, day string").parquet(self.days_dir).drop("day")
+        return resolved_sessions(stored, self.gap_seconds)
 
 
 def run_daily_batches(spark: SparkSession, batches_dir: str, state_dir: str,
-                      day_column: str = "batch_day") -> DataFrame:
+                      day_column: str = "batch_day", again: Iterable[str] = ()) -> DataFrame:
     """Process a folder of daily batches (partitioned by ``day_column``) in day order.
 
-    The batch whose day value is NULL holds rows without a parsed creation time
-    and runs last. Only the list of days reaches the driver; each batch is read
-    with partition pruning.
+    Days that an earlier run finished are left alone unless named in ``again``. The batch
+    whose day is NULL holds rows without a parsed creation time and runs last. Only the list
+    of days reaches the driver; each batch is read with partition pruning.
     """
     runner = IncrementalSessions(spark, state_dir)
     source = spark.read.parquet(batches_dir)
-    days = sorted(r[0] for r in source.select(day_column).distinct().collect() if r[0] is not None)
-    previous = None
+    days = sorted((r[0] for r in source.select(day_column).distinct().collect()),
+                  key=lambda day: (day is None, day))
     for day in days:
-        runner.process_day(source.where(F.col(day_column) == F.lit(day)).drop(day_column), day, previous)
-        previous = day
-    runner.process_unparsed(source.where(F.col(day_column).isNull()).drop(day_column))
+        name = UNPARSED if day is None else str(day)
+        if name in again or not runner.is_finished(name):
+            runner.process(source.where(F.col(day_column).eqNullSafe(F.lit(day))).drop(day_column), name)
     return runner.session_table()

@@ -1,119 +1,69 @@
 """Continuously maintained booking sessions.
 
-Bookings arrive as a stream of files in arrival order, some rows hours or days
-after their creation time. A late row can split or merge sessions of rows that
-arrived before it, but only rows at or after it (in the passenger's order by
-creation time, then id) can change. The session table therefore keeps, per
-booking, its parsed time and counter next to the session id, partitioned by a
-hash bucket of the passenger, and every micro-batch
-
-1. finds, per passenger with new rows, the earliest new (time, id);
-2. takes the passenger's counter state just before that point from the session
-   table (last earlier time and counter, a narrow aggregate, no window);
-3. re-sessionizes only the tail — earlier rows of the table from that point on
-   plus the new rows — seeded with that state, using the same skew-safe
-   sessionization as the batch job;
-4. rewrites the touched bucket partitions: every other row is carried over
-   unchanged (checkpointed first, so the table is never read while it is
-   replaced; dynamic partition overwrite).
-
-Each row records the micro-batch that added it; a re-run of a batch first drops
-that batch's rows, so a restart after a failure neither loses nor duplicates
-rows. Once the whole input is consumed, the session table equals the batch
-result over all rows.
+Bookings arrive as a stream of files in arrival order, some of them hours or days after
+their creation time. The session table is kept by UTC month of creation, in the form of
+:mod:`ridelake.streaming.session_store`, so a micro-batch rewrites only the months that its
+bookings fall in; later months stay as they are even when their session numbers change.
+
+Each micro-batch writes its months to a folder of its own, and the folder counts once Spark
+has marked it complete. Readers take every month from the newest complete folder that has
+it. A stop at any moment therefore leaves the previous table in place, and running a
+micro-batch again replaces its own folder only: no row is lost or doubled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.operators.cleaning import type_bookings
-from ridelake.operators.sessions import DEFAULT_GAP_SECONDS, session_counters, session_id
+from ridelake.operators.sessions import DEFAULT_GAP_SECONDS
+from ridelake.sources.tables import matching_paths
+from ridelake.streaming.session_store import STORED, resolved_sessions, stored_rows
 
-BUCKET = "passenger_bucket"
-DEFAULT_BUCKETS = 64
-TABLE_COLUMNS = ["id_booking", "id_passenger", "id_session", "ts", "n", "batch_id"]
-
-
-def passenger_bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.coalesce(F.col("id_passenger"), F.lit("")),
-                             F.col("id_passenger").isNull()), F.lit(buckets)).cast("int")
-
-
-def _same_passenger(left: DataFrame, right: DataFrame) -> Column:
-    return left["id_passenger"].eqNullSafe(right["id_passenger"])
+UNTIMED = "none"
 
 
 class SessionTableUpdater:
     """The ``foreachBatch`` function keeping a session table current."""
 
-    def __init__(self, state_dir: str, buckets: int = DEFAULT_BUCKETS,
-                 gap_seconds: int = DEFAULT_GAP_SECONDS):
-        self.state_dir = state_dir.rstrip("/")
-        self.buckets = buckets
+    def __init__(self, state_dir: str, gap_seconds: int = DEFAULT_GAP_SECONDS):
+        self.table_dir = f"{state_dir.rstrip('/')}/sessions"
         self.gap_seconds = gap_seconds
 
-    @property
-    def sessions_dir(self) -> str:
-        return f"{self.state_dir}/sessions"
-
-    def _sessionize(self, rows: DataFrame, seed: DataFrame | None, batch_id: int) -> DataFrame:
-        counted = session_counters(rows, "id_passenger", "ts", "id_booking",
-                                   gap_seconds=self.gap_seconds, seed=seed)
-        return counted.select(
-            "id_booking", "id_passenger", session_id("id_passenger", "n_gap").alias("id_session"),
-            "ts", F.col("n_gap").alias("n"), "batch_id")
+    def current_months(self, spark: SparkSession, before: int | None = None) -> dict[str, str]:
+        """The folder of every month as of all complete batches, or those before one."""
+        complete = {path.split("/batch=")[1].split("/")[0]
+                    for path in matching_paths(spark, f"{self.table_dir}/batch=*/_SUCCESS")}
+        newest: dict[str, tuple[int, str]] = {}
+        for path in matching_paths(spark, f"{self.table_dir}/batch=*/month=*"):
+            batch, month = path.split("/batch=")[1].split("/month=")
+            if batch in complete and (before is None or int(batch) < before):
+                newest[month] = max(newest.get(month, (-1, "")), (int(batch), path))
+        return {month: path for month, (_, path) in newest.items()}
+
+    def stored(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+        if not folders:
+            return spark.createDataFrame([], STORED)
+        return spark.read.schema(STORED).parquet(*folders)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        month = F.coalesce(F.date_format("ts", "yyyy-MM"), F.lit(UNTIMED))
         arrived = (type_bookings(batch)
-                   .select(F.col("id").alias("id_booking"), "id_passenger",
-                           F.col("ts_date_created").alias("ts"))
-                   .withColumn("batch_id", F.lit(batch_id).cast("long"))
+                   .select(F.col("id").alias("id_booking"), "id_passenger", F.col("ts_date_created").alias("ts"))
                    .checkpoint())
-        touched = [r[0] for r in arrived.select(passenger_bucket(self.buckets)).distinct().collect()]
-        if not touched:
-            return
-        timed = arrived.where(F.col("ts").isNotNull())
-        untimed = arrived.where(F.col("ts").isNull()).select(
-            "id_booking", "id_passenger", F.lit(None).cast("string").alias("id_session"), "ts",
-            F.lit(None).cast("long").alias("n"), "batch_id")
-        if not self._has_sessions(spark):
-            content = self._sessionize(timed, None, batch_id).unionByName(untimed)
-        else:
-            old = (spark.read.parquet(self.sessions_dir)
-                   .where(F.col(BUCKET).isin(touched) & (F.col("batch_id") != batch_id))
-                   .drop(BUCKET))
-            start = timed.groupBy("id_passenger").agg(
-                F.min(F.struct("ts", "id_booking")).alias("_start"))
-            marked = old.join(start, _same_passenger(old, start), "left").drop(start["id_passenger"])
-            position = F.struct("ts", "id_booking")
-            in_tail = F.col("_start").isNotNull() & F.col("ts").isNotNull() & (position >= F.col("_start"))
-            kept = marked.where(~in_tail).drop("_start")
-            seed = (marked.where(F.col("_start").isNotNull() & F.col("ts").isNotNull()
-                                 & (position < F.col("_start")))
-                    .groupBy("id_passenger")
-                    .agg(F.max("ts").alias("last_ts"), F.max("n").alias("last_n")))
-            tail = (marked.where(in_tail).select("id_booking", "id_passenger", "ts", "batch_id")
-                    .unionByName(timed))
-            content = kept.unionByName(self._sessionize(tail, seed, batch_id)).unionByName(untimed)
-            content = content.checkpoint()
-        (content.withColumn(BUCKET, passenger_bucket(self.buckets))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.sessions_dir))
-
-    def _has_sessions(self, spark: SparkSession) -> bool:
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.sessions_dir)
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(path))
+        touched = [r[0] for r in arrived.select(month).distinct().collect()]
+        current = self.current_months(spark, before=batch_id)
+        earlier = self.stored(spark, [current[m] for m in touched if m in current])
+        rows = earlier.select(*arrived.columns).unionByName(arrived)
+        (stored_rows(rows, self.gap_seconds).withColumn("month", month)
+         .write.mode("overwrite").partitionBy("month").parquet(f"{self.table_dir}/batch={batch_id}"))
 
 
 def start_session_stream(spark: SparkSession, source_dir: str, state_dir: str,
-                         checkpoint_dir: str, buckets: int = DEFAULT_BUCKETS,
-                         max_files_per_trigger: int | None = 1,
+                         checkpoint_dir: str, max_files_per_trigger: int | None = 1,
                          available_now: bool = True) -> StreamingQuery:
     """Start the stream over a folder of booking files (text columns)."""
     reader = spark.readStream.schema(
@@ -121,7 +71,7 @@ def start_session_stream(spark: SparkSession, source_dir: str, state_dir: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source_dir)
-    writer = (stream.writeStream.foreachBatch(SessionTableUpdater(state_dir, buckets))
+    writer = (stream.writeStream.foreachBatch(SessionTableUpdater(state_dir))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -129,5 +79,5 @@ def start_session_stream(spark: SparkSession, source_dir: str, state_dir: str,
 
 def read_session_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """The maintained session table: ``(id_booking, id_passenger, id_session)``."""
-    return (spark.read.parquet(f"{state_dir.rstrip('/')}/sessions")
-            .select("id_booking", "id_passenger", "id_session"))
+    table = SessionTableUpdater(state_dir)
+    return resolved_sessions(table.stored(spark, list(table.current_months(spark).values())))

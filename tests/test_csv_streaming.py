@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import uuid
 
 from ridelake.operators.cleaning import type_bookings
 from ridelake.operators.reports import utc_day
@@ -46,9 +48,9 @@ def test_session_stream_resumes_to_batch_result(spark, tmp_path):
     source, state, ckpt = (str(tmp_path / n) for n in ("src", "state", "ckpt"))
     for chunk in (ROWS[:3], ROWS[3:5]):
         spark.createDataFrame(chunk, SCHEMA).coalesce(1).write.mode("append").parquet(source)
-    session_stream.start_session_stream(spark, source, state, ckpt, buckets=4).awaitTermination()
+    session_stream.start_session_stream(spark, source, state, ckpt).awaitTermination()
     spark.createDataFrame(ROWS[5:], SCHEMA).coalesce(1).write.mode("append").parquet(source)
-    session_stream.start_session_stream(spark, source, state, ckpt, buckets=4).awaitTermination()
+    session_stream.start_session_stream(spark, source, state, ckpt).awaitTermination()
     got = sorted(tuple(r) for r in session_stream.read_session_table(spark, state)
                  .select("id_booking", "id_passenger", "id_session").collect())
     assert got == _expected(spark)
@@ -63,6 +65,20 @@ def test_incremental_batches_equal_one_full_run(spark, tmp_path):
     assert sorted(tuple(r) for r in out.collect()) == _expected(spark)
 
 
+def test_running_a_day_again_gives_the_same_table(spark, tmp_path):
+    batches, state = str(tmp_path / "batches"), str(tmp_path / "state")
+    df = spark.createDataFrame(ROWS, SCHEMA)
+    typed = type_bookings(df).withColumn("batch_day", utc_day("ts_date_created"))
+    typed.select(*df.columns, "batch_day").write.partitionBy("batch_day").parquet(batches)
+    incremental.run_daily_batches(spark, batches, state)
+    runner = incremental.IncrementalSessions(spark, state)
+    # A day that failed half-way: other content and no success mark.
+    runner.process(df.limit(1), "2024-01-01")
+    os.remove(f"{state}/days/day=2024-01-01/_SUCCESS")
+    out = incremental.run_daily_batches(spark, batches, state, again=["2024-01-02"])
+    assert sorted(tuple(r) for r in out.collect()) == _expected(spark)
+
+
 def test_cohort_stream_restart_neither_loses_nor_double_counts(spark, tmp_path):
     source, out, ckpt = (str(tmp_path / n) for n in ("src", "out", "ckpt"))
     rows = [("1", "2025-06-01", "RO"), ("2", "2025-06-02", None), ("2", "2025-06-02", None),
@@ -78,7 +94,7 @@ def test_cohort_stream_restart_neither_loses_nor_double_counts(spark, tmp_path):
 
 def test_rerun_of_a_micro_batch_changes_nothing(spark, tmp_path):
     state = str(tmp_path / "state")
-    updater = session_stream.SessionTableUpdater(state, buckets=4)
+    updater = session_stream.SessionTableUpdater(state)
     first, second = spark.createDataFrame(ROWS[:4], SCHEMA), spark.createDataFrame(ROWS[4:], SCHEMA)
     updater(first, 0)
     updater(second, 1)
@@ -87,16 +103,34 @@ def test_rerun_of_a_micro_batch_changes_nothing(spark, tmp_path):
     assert got == _expected(spark)
 
 
+def test_stop_during_a_write_keeps_the_previous_table(spark, tmp_path):
+    state = str(tmp_path / "state")
+    updater = session_stream.SessionTableUpdater(state)
+    first, second = spark.createDataFrame(ROWS[:4], SCHEMA), spark.createDataFrame(ROWS[4:], SCHEMA)
+    os.makedirs(f"{state}/sessions/batch=0/month=2024-01")  # stopped during the first write
+    assert session_stream.read_session_table(spark, state).count() == 0
+    updater(first, 0)
+    before = sorted(tuple(r) for r in session_stream.read_session_table(spark, state).collect())
+    updater(second, 1)
+    os.remove(f"{state}/sessions/batch=1/_SUCCESS")  # stopped before the second was complete
+    assert sorted(tuple(r) for r in session_stream.read_session_table(spark, state).collect()) == before
+    updater(second, 1)
+    got = sorted(tuple(r) for r in session_stream.read_session_table(spark, state).collect())
+    assert got == _expected(spark)
+
+
 def test_quarantine_split_puts_every_row_in_one_table(spark, tmp_path):
     from ridelake.operators import hygiene
     # Made-up bookings: clean, missing passenger, bad times, close before creation.
     rows = [("1", "p", "2024-01-01 10:00:00", None), ("2", " ", "2024-01-01 10:00:00", None),
             ("3", "p", "N/A", None), ("4", "p", "2024-01-01 10:00:00", "later"),
             ("5", "p", "2024-01-01 10:00:00", "2024-01-01 09:00:00"), ("1", "p", "2024-01-01 10:00:00", None)]
-    path = hygiene.write_quarantine(hygiene.quarantine_reason(spark.createDataFrame(rows, SCHEMA)),
-                                    str(tmp_path / "validated"))
-    clean = sorted(r.id for r in hygiene.read_clean(spark, path).collect())
-    held = sorted((r.id, r.reason) for r in hygiene.read_quarantined(spark, path).collect())
+    db = f"q_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{tmp_path}/db'")
+    hygiene.write_quarantine(hygiene.quarantine_reason(spark.createDataFrame(rows, SCHEMA)),
+                             str(tmp_path / "validated"), f"{db}.clean", f"{db}.held")
+    clean = sorted(r.id for r in spark.table(f"{db}.clean").collect())
+    held = sorted((r.id, r.reason) for r in spark.table(f"{db}.held").collect())
     assert clean == ["1", "1"]
     assert held == [("2", "missing_passenger"), ("3", "bad_created"), ("4", "bad_close"),
                     ("5", "close_before_created")]

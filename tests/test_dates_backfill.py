@@ -104,6 +104,18 @@ def test_purge_keeps_null_dates_and_refuses_empty_ranges(spark, db, tmp_path):
         backfill.purge_date_range(spark, f"{db}.p", "created_at", "2025-01-03", "2025-01-02", str(tmp_path / "y"))
 
 
+def test_purge_drops_the_dates_of_a_partitioned_table(spark, db, tmp_path):
+    rows = [(1, D(2025, 1, 1)), (2, None), (3, D(2025, 1, 5)), (4, D(2025, 1, 2))]
+    df = spark.createDataFrame(rows, "id bigint, created_at date")
+    df.write.partitionBy("created_at").saveAsTable(f"{db}.parts")
+    assert backfill.purge_date_range(spark, f"{db}.parts", "created_at", "2025-01-01", "2025-01-02") == 2
+    assert sorted(r.id for r in spark.table(f"{db}.parts").collect()) == [2, 3]
+    df.write.partitionBy("id").saveAsTable(f"{db}.other")
+    with pytest.raises(LoadError):
+        backfill.purge_date_range(spark, f"{db}.other", "created_at", "2025-01-01", "2025-01-02",
+                                  str(tmp_path / "z"))
+
+
 def test_window_selection_pushes_the_date_range(spark, sf_small):
     from ridelake.plans.windows import window_daily
     plan = window_daily(spark, sf_small)._jdf.queryExecution().executedPlan().toString()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from ridelake.functions.predicates import FilterSpecError, load_filter, spec_predicate
@@ -86,11 +88,36 @@ def test_dq_checks_report_covers_every_spec(spark, sf_medium):
     assert report[9].upper is None and report[9].lower == 0.0
 
 
-def test_dq_checks_job_gates(spark, sf_medium):
-    report = {r.check_id: r.status for r in quality_plans.dq_checks_report(spark, sf_medium).collect()}
-    if "fail" in report.values():
-        with pytest.raises(quality.QualityGateError):
-            quality_plans.dq_checks_job(spark, sf_medium)
+def test_job_raises_after_the_report_when_a_check_fails(spark, sf_small):
+    never = [{"metric_name": "RCountCheck", "table_name": "session_tgt", "threshold": {"upper": 0}}]
+    with pytest.raises(quality.QualityGateError):
+        quality_plans.dq_dictionary_job(spark, sf_small, never)
+    always = {"RCountCheck": {"tableName": "session_tgt"}}
+    assert [r.status for r in quality_plans.dq_dictionary_job(spark, sf_small, always).collect()] == ["pass"]
+
+
+def test_both_dictionary_shapes_give_the_same_verdicts(spark, sf_medium):
+    rows = quality_plans.dq_dictionary_report(spark, sf_medium).collect()
+    by_shape = {shape: [(r.observed, r.lower, r.upper, r.status) for r in rows if r["shape"] == shape]
+                for shape in ("list", "keyed")}
+    assert len(rows) == 4 and by_shape["list"] == by_shape["keyed"]
+
+
+def test_one_bad_value_leaves_other_checks_alone(spark):
+    df = spark.createDataFrame([(1, dt.date(2025, 1, 1)), (2, None)], "id int, created_at date")
+    specs = quality.specs_from_dictionary([
+        {"metric_name": "RCountCheck", "table_name": "t", "key_by_val": {"created_at": "2025-01-01"}},
+        {"metric_name": "RCountCheck", "table_name": "t", "key_by_val": {"created_at": "not a date"},
+         "criticality": False},
+        {"metric_name": "RCountCheck", "table_name": "t"}])
+    results = quality.evaluate_checks(specs, lambda name: df)
+    assert [(r.observed, r.status) for r in results] == [(1, "pass"), (None, "error"), (2, "pass")]
+
+
+def test_an_existing_table_is_found_by_any_kind_of_path(spark, sf_small):
+    from ridelake.sources.tables import table_exists
+    for folder in (sf_small, f"file:{sf_small}", f"file://{sf_small}"):
+        assert table_exists(spark, folder, "session_tgt") and not table_exists(spark, folder, "nothing")
 
 
 def test_jdbc_shard_predicates_cover_every_key():

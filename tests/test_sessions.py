@@ -15,6 +15,7 @@ from ridelake.operators.sessions import (
     session_counters,
     session_rule_diff,
     session_state,
+    time_bucket,
 )
 
 # Bookings on one day covering the gap rules: first row, inside the gap, exactly
@@ -123,9 +124,16 @@ def test_seed_continues_earlier_events(spark):
     assert set(seeded) == {"e6", "e7", "e8"}
 
 
-def test_plan_has_no_python_and_one_big_exchange(spark):
+def test_rows_without_a_time_are_spread_over_buckets(spark):
+    df = spark.range(500).select(F.lit(None).cast("timestamp").alias("ts"), F.col("id").cast("string"))
+    buckets = df.select(time_bucket(F.col("ts"), F.col("id"))).distinct().count()
+    assert buckets > 400
+
+
+def test_plan_has_no_python_and_three_hash_exchanges(spark):
     df = _bookings(spark, EDGE_ROWS)
     plan = booking_sessions(type_bookings(df))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 4
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
