@@ -45,7 +45,7 @@ class IncrementalSessions:
     def session_table(self) -> DataFrame:
         """``(id_booking, id_passenger, id_session)`` over every processed batch."""
         stored = self.spark.read.schema(f"{STORED}, day string").parquet(self.days_dir).drop("day")
-        return resolved_sessions(stored, self.gap_seconds)
+        return resolved_sessions(stored, self.gap_seconds).drop("ts")
 
 
 def run_daily_batches(spark: SparkSession, batches_dir: str, state_dir: str,

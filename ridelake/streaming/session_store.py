@@ -45,7 +45,7 @@ def stored_rows(bookings: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS,
 
 
 def resolved_sessions(stored: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
-    """``(id_booking, id_passenger, id_session)`` of all stored rows."""
+    """``(id_booking, id_passenger, id_session, ts)`` of all stored rows."""
     order = Window.partitionBy("id_passenger").orderBy("bucket")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     buckets = (stored.filter("closes")
@@ -55,4 +55,4 @@ def resolved_sessions(stored: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS)
                         + F.col("opens")).alias("base")))
     same = F.col("id_passenger").eqNullSafe(F.col("owner")) & (F.col("bucket") == F.col("of"))
     return stored.join(buckets, same, "left").select(
-        "id_booking", "id_passenger", session_id("id_passenger", F.col("base") + F.col("n")).alias("id_session"))
+        "id_booking", "id_passenger", session_id("id_passenger", F.col("base") + F.col("n")).alias("id_session"), "ts")

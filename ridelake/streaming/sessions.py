@@ -80,4 +80,4 @@ def start_session_stream(spark: SparkSession, source_dir: str, state_dir: str,
 def read_session_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """The maintained session table: ``(id_booking, id_passenger, id_session)``."""
     table = SessionTableUpdater(state_dir)
-    return resolved_sessions(table.stored(spark, list(table.current_months(spark).values())))
+    return resolved_sessions(table.stored(spark, list(table.current_months(spark).values()))).drop("ts")

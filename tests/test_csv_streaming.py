@@ -7,12 +7,13 @@ import os
 import uuid
 
 from ridelake.operators.cleaning import type_bookings
-from ridelake.operators.reports import utc_day
-from ridelake.operators.sessions import booking_sessions
+from ridelake.operators.reports import session_summary, utc_day
+from ridelake.operators.sessions import booking_session_counters, booking_sessions
 from ridelake.sources.csv import read_text_csv, write_csv
 from ridelake.streaming import cohorts as cohort_stream
 from ridelake.streaming import incremental
 from ridelake.streaming import sessions as session_stream
+from ridelake.streaming.window_report import SessionWindowReport
 
 SCHEMA = "id string, id_passenger string, date_created string, date_close string"
 
@@ -65,6 +66,17 @@ def test_incremental_batches_equal_one_full_run(spark, tmp_path):
     assert sorted(tuple(r) for r in out.collect()) == _expected(spark)
 
 
+def test_window_report_equals_one_run_over_everything(spark, tmp_path):
+    report = SessionWindowReport(spark, str(tmp_path / "state"), dt.date(2024, 1, 9), days=9)
+    old = [("0", "a", "2023-12-31 23:58:00", None), ("9", "b", "2024-01-10 00:00:00", None)]
+    for batch, rows in enumerate((old + ROWS[:3], ROWS[3:5], ROWS[5:], ROWS[5:])):
+        report.update(spark.createDataFrame(rows, SCHEMA), min(batch, 2))
+    typed = type_bookings(spark.createDataFrame(old + ROWS, SCHEMA)).where("ts_date_created < '2024-01-10'")
+    want = [tuple(r) for r in session_summary(booking_session_counters(typed)).collect()
+            if r["session_start"] >= dt.datetime(2024, 1, 1)]
+    assert sorted(tuple(r) for r in report.read().collect()) == sorted(want) and len(want) > 3
+
+
 def test_running_a_day_again_gives_the_same_table(spark, tmp_path):
     batches, state = str(tmp_path / "batches"), str(tmp_path / "state")
     df = spark.createDataFrame(ROWS, SCHEMA)
