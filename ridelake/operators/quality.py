@@ -144,6 +144,19 @@ def _row_count_or_problem(df: DataFrame, predicate: Column) -> int | str:
         return str(exc).splitlines()[0]
 
 
+def _together(metrics: list[DataFrame]) -> list[int | str]:
+    """The ``observed`` value of every one-row metric, or what kept it from running."""
+    if not metrics:
+        return []
+    try:
+        numbered = [m.withColumn("at", F.lit(i)) for i, m in enumerate(metrics)]
+        return [int(r["observed"]) for r in sorted(reduce(DataFrame.union, numbered).collect(), key=lambda r: r["at"])]
+    except Exception as exc:  # surfaced in the report as an error
+        if len(metrics) == 1:
+            return [str(exc).splitlines()[0]]
+        return [_together([m])[0] for m in metrics]
+
+
 def evaluate_checks(specs: Iterable[CheckSpec],
                     resolve: Callable[[str], DataFrame | None]) -> list[CheckResult]:
     """Evaluate every check; nothing is judged until all metrics are known.
@@ -154,6 +167,7 @@ def evaluate_checks(specs: Iterable[CheckSpec],
     results: dict[int, CheckResult] = {}
     tables: dict[str, DataFrame | None] = {}
     count_jobs: dict[str, list[tuple[CheckSpec, Column]]] = {}
+    duplicate_jobs: list[tuple[CheckSpec, DataFrame]] = []
 
     def table(name: str) -> DataFrame | None:
         if name not in tables:
@@ -185,11 +199,12 @@ def evaluate_checks(specs: Iterable[CheckSpec],
             problem = "duplicate check without key columns" if not keys else f"unknown key columns {missing}"
             results[spec.check_id] = CheckResult(spec, None, problem)
             continue
-        try:
-            observed = duplicate_count(df, keys, predicate).first()["observed"]
-            results[spec.check_id] = CheckResult(spec, int(observed))
-        except Exception as exc:  # surfaced in the report as an error
-            results[spec.check_id] = CheckResult(spec, None, str(exc).splitlines()[0])
+        duplicate_jobs.append((spec, duplicate_count(df, keys, predicate)))
+
+    # Duplicate counts: one job for all, each check alone if one of them cannot run.
+    for (spec, _), count in zip(duplicate_jobs, _together([metric for _, metric in duplicate_jobs])):
+        problem = count if isinstance(count, str) else None
+        results[spec.check_id] = CheckResult(spec, None if problem else count, problem)
 
     # Row counts: one scan per table, limited to rows that some check wants.
     for name, jobs in count_jobs.items():
