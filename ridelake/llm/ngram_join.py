@@ -19,20 +19,24 @@ blocks; blocks travel packed, many to a row.
 with at least half of the surplus is verified. Blocks shared by many documents (boilerplate,
 large families of copies) are set aside. A link that misses its count above must have the
 other half of the surplus in such blocks, so only documents with that many are looked at
-further: they are compared with the block's first document, and then, in rounds, with more
-of them, until all documents of a block are in one component or compared.
+further. They are compared with the block's first document, which joins most of a family of
+copies, and then those outside a block's main component with all others of the block.
 
-Equal sets are one class from the start. Every pair is verified on whole shingle sets, so
-nothing is approximated beyond the equality of 64-bit hashes.
+Equal sets are one class from the start. Before whole sets are fetched, a pair must pass a
+small sketch of one bit per block that travels with each document: the sizes must fit, and
+no more bits may differ than linked sets allow. What remains is verified on whole shingle
+sets, so nothing is approximated beyond the equality of 64-bit hashes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.llm.components import connected_components
@@ -41,9 +45,10 @@ from ridelake.llm.words import byte_values, mixed, text_chunks, word_hashes
 
 WORDS = 5
 CROWD = 8  # documents that may share a block with all of their pairs counted
-KEYS_PER_GROUP = 500_000
-KEYS_PER_SEND = 1_000_000
+KEYS_PER_GROUP = 250_000
+KEYS_PER_SEND = 250_000
 BAND_BITS = np.uint64(63)
+SKETCH_BITS = 1024
 
 _VALUES = byte_values(b" \t\n\v\f\r")
 _FACTORS = mixed(np.arange(1, WORDS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -76,7 +81,7 @@ def class_id(shingles: np.ndarray) -> np.uint64:
 
 def surplus(band: int) -> int:
     """Equal written blocks that linked documents of a band have at least."""
-    return 1 + 4 ** band // 8
+    return 1 + 4 ** band // (2 if band < 3 else 4)
 
 
 def bands(size: int) -> list[int]:
@@ -106,17 +111,25 @@ def written_blocks(shingles: np.ndarray) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def bit_sketch(shingles: np.ndarray) -> np.ndarray:
+    """One parity bit per block of shingles."""
+    block = (shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64)
+    return np.packbits(np.bincount(block, minlength=SKETCH_BITS) & 1).view(np.int64)
+
+
 def document_classes(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, class_a, class_b): equal for documents with equal sets."""
+    """(doc_id, n_shingles, class_a, class_b, sketch): equal for documents with equal sets."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(len(s), class_id(s), s.sum(dtype=np.uint64)) for s in shingle_sets(batch.column(1))]
+            found = [(len(s), class_id(s), s.sum(dtype=np.uint64), bit_sketch(s))
+                     for s in shingle_sets(batch.column(1))]
             columns = [np.array([f[i] for f in found], np.uint64).view(np.int64) for i in range(3)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns)],
-                                             names=["doc_id", "n_shingles", "class_a", "class_b"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), *map(pa.array, columns), pa.array([f[3] for f in found], pa.list_(pa.int64()))],
+                names=["doc_id", "n_shingles", "class_a", "class_b", "sketch"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sets, "doc_id long, n_shingles long, class_a long, class_b long")
+        sets, "doc_id long, n_shingles long, class_a long, class_b long, sketch array<long>")
 
 
 def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -206,7 +219,20 @@ def meetings(sent: DataFrame, groups: int) -> DataFrame:
 
 def half_surplus(band: Column) -> Column:
     """Half of ``surplus``, rounded up."""
-    return F.floor((F.floor(F.pow(F.lit(4.0), band) / 8) + 2) / 2)
+    lowest = F.pow(F.lit(4.0), band)
+    return F.floor((F.floor(lowest / F.when(band < 3, 2).otherwise(4)) + 2) / 2)
+
+
+def may_link(a: str, b: str, percent: int) -> Column:
+    """Whether sizes and sketches of two documents allow a link.
+
+    A shingle of one set only changes one bit, so sketches differ in no more bits than the
+    sets do in shingles.
+    """
+    n_a, n_b = F.col(f"{a}.n"), F.col(f"{b}.n")
+    bits = reduce(add, [F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i]))
+                        for i in range(SKETCH_BITS // 64)])
+    return (100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)) & (7 * bits <= n_a + n_b)
 
 
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -238,9 +264,11 @@ def whole_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
         sets, "doc_id long, shingles binary")
 
 
-def _pairs(rows: DataFrame, first: str, second: str) -> DataFrame:
-    return rows.select(F.least(first, second).alias("a"), F.greatest(first, second).alias("b")).filter(
-        F.col("a") != F.col("b")).distinct()
+def _pairs(rows: DataFrame, a: str, b: str, percent: int) -> DataFrame:
+    """Distinct (a, b) ids of the described documents in two columns that may be linked."""
+    ids = F.col(f"{a}.id"), F.col(f"{b}.id")
+    return (rows.filter((ids[0] != ids[1]) & may_link(a, b, percent))
+            .select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b")).distinct())
 
 
 def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -255,53 +283,45 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
         raise ValueError("similarities below 75 percent are not supported")
     own = saved(document_classes(docs), "classes")
     words = own.filter(F.col("n_shingles") > 0)
-    classes = saved(words.groupBy("class_a", "class_b").agg(
-        F.min("doc_id").alias("first"), F.max("n_shingles").alias("n")), "firsts")
-    groups = max(64, int((classes.agg(F.sum("n")).first()[0] or 0) / 2) // KEYS_PER_GROUP)
+    classes = saved(words.groupBy("class_a", "class_b").agg(F.min(F.struct(
+        F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "sketch")).alias("doc")), "firsts")
+    groups = max(64, int((classes.agg(F.sum("doc.n")).first()[0] or 0) / 2) // KEYS_PER_GROUP)
     met = saved(meetings(sent_blocks(docs, groups), groups), "met")
 
-    names = classes.select("class_a", "first")
-    def named(rows: DataFrame, column: str) -> DataFrame:
-        """Replace a class by the first document that has its set."""
-        return (rows.withColumnRenamed(column, "class_a").join(names, "class_a")
-                .drop("class_a").withColumnRenamed("first", column))
+    def described(rows: DataFrame, column: str) -> DataFrame:
+        """Replace a class by its first document's id, size and sketch."""
+        return (rows.withColumnRenamed(column, "class_a").join(classes.select("class_a", "doc"), "class_a")
+                .drop("class_a").withColumnRenamed("doc", column))
 
     enough = F.col("n") >= half_surplus(F.col("band"))
     pairs = met.filter("n > 0").groupBy("band", "a", "b").agg(F.sum("n").alias("n")).filter(enough)
-    crowd = met.filter("n = 0").select("band", F.col("a").alias("key"), F.col("b").alias("id"))
-    in_crowds = saved(crowd.groupBy("band", "id").agg(F.count("key").alias("n")).filter(enough).drop("n"), "members")
-    crowd = saved(named(crowd.join(in_crowds, ["band", "id"]).select("key", "id"), "id"), "crowd")
-    heads = saved(crowd.groupBy("key").agg(F.min("id").alias("head")), "heads")
-    candidates = saved(_pairs(named(named(pairs.select("a", "b"), "a"), "b"), "a", "b").unionByName(
-        _pairs(crowd.join(heads, "key"), "head", "id")).distinct(), "pairs")
-    ids = saved(candidates.select(F.col("a").alias("doc_id")).union(candidates.select("b"))
-                .union(crowd.select("id")).distinct(), "ids")
-    sets = saved(whole_sets(docs, ids), "sets")
+    crowd = met.filter("n = 0").select("band", F.col("a").alias("key"), F.col("b").alias("doc"))
+    in_crowds = saved(crowd.groupBy("band", "doc").agg(F.count("key").alias("n")).filter(enough).drop("n"), "members")
+    crowd = saved(described(crowd.join(in_crowds, ["band", "doc"]).select("key", "doc"), "doc"), "crowd")
+    heads = saved(crowd.groupBy("key").agg(F.min("doc").alias("head")), "heads")
+    candidates = saved(_pairs(described(described(pairs.select("a", "b"), "a"), "b"), "a", "b", percent).union(
+        _pairs(crowd.join(heads, "key"), "head", "doc", percent)).distinct(), "pairs")
+    ids = candidates.select(F.col("a").alias("doc_id")).union(candidates.select("b")).union(crowd.select("doc.id"))
+    sets = saved(whole_sets(docs, saved(ids.distinct(), "ids")), "sets")
     links = saved(linked(candidates, sets, percent), "links")
     found = saved(connected_components(links), "components")
 
-    compared = 1
-    while True:  # blocks of crowds that still hold more than one component
-        parts = crowd.join(found, F.col("id") == F.col("node"), "left").select(
-            "key", "id", F.coalesce("component", "id").alias("part"))
-        open_keys = saved(parts.groupBy("key").agg(
-            F.min("part").alias("low"), F.max("part").alias("high"), F.count("id").alias("size"))
-            .filter((F.col("low") != F.col("high")) & (F.col("size") > compared)).select("key"), "open")
-        if open_keys.isEmpty():
-            break
-        crowd = saved(crowd.join(open_keys, "key"), "crowd")
-        place = F.row_number().over(Window.partitionBy("key").orderBy("id"))
-        rows = saved(parts.join(open_keys, "key").withColumn("place", place), "places")
-        heads = rows.filter((F.col("place") > compared) & (F.col("place") <= 8 * compared)).select(
-            "key", F.col("id").alias("head"), F.col("part").alias("head_part"), F.col("place").alias("at"))
-        more = _pairs(rows.join(heads, "key").filter((F.col("part") != F.col("head_part"))
-                                                     & (F.col("place") > F.col("at"))), "head", "id")
-        links = saved(links.unionByName(linked(more, sets, percent)), "links")
-        found = saved(connected_components(links), "components")
-        compared *= 8
-
-    first = words.join(classes.drop("n"), ["class_a", "class_b"]).select(
-        "doc_id", "n_shingles", F.col("first").alias("node")).unionByName(
+    # Blocks of crowds that still hold several components: whatever is outside a block's
+    # main component is compared with all of the block.
+    parts = saved(crowd.join(found, F.col("doc.id") == F.col("node"), "left").select(
+        "key", "doc", F.coalesce("component", "doc.id").alias("part")), "parts")
+    main = (parts.groupBy("key", "part").agg(F.count("doc").alias("size")).groupBy("key")
+            .agg(F.max(F.struct("size", "part")).alias("largest"), F.count("part").alias("parts"))
+            .filter("parts > 1").select("key", F.col("largest.part").alias("main")))
+    outside = saved(parts.join(main, "key").filter(F.col("part") != F.col("main")).select(
+        "key", F.col("doc").alias("head"), F.col("part").alias("head_part")), "outside")
+    more = saved(linked(saved(_pairs(parts.join(outside, "key").filter(F.col("part") != F.col("head_part")),
+                                     "head", "doc", percent), "more"), sets, percent), "links")
+    if not more.isEmpty():
+        found = saved(connected_components(links.union(more)), "components")
+
+    first = words.join(classes.select("class_a", "class_b", "doc.id"), ["class_a", "class_b"]).select(
+        "doc_id", "n_shingles", F.col("id").alias("node")).unionByName(
         own.filter("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("node")))
     return first.join(found, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
