@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,21 @@ from ridelake.session import scratch_path
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+# Rows that Spark hands to a Python function at once; texts may be long.
+TEXTS_PER_BATCH = 1000
+
+
+def prepare(spark: SparkSession) -> None:
+    """Set up a session for functions over texts: small batches, and workers that can import
+    this package from where it is."""
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    spark.sparkContext.environment.setdefault("PYTHONPATH", root)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+
+
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One table of a folder."""
+    prepare(spark)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
@@ -21,6 +37,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     The written files replace the lineage, so a lost executor costs a re-read only.
     """
     spark = df.sparkSession
+    prepare(spark)
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

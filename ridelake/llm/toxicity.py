@@ -2,9 +2,10 @@
 
 Documents carry a label, words don't, so words are labelled first: a word (or the first
 ``PREFIX`` bytes of a longer word) is an offence if toxic training documents hold it far more
-often than the others do, by a likelihood-ratio test. Those words of toxic documents are the
-labelled tokens on which the chain is trained. Each word's tag depends on the word, its
-prefix, the words beside it and the tag before it.
+often than the others do, by a likelihood-ratio test that is stricter the more words are
+tested. Copies of a document would count as evidence many times over, so only one of them is
+used. The offences in toxic documents are the labelled tokens on which the chain is trained.
+Each word's tag depends on the word, its prefix, the words beside it and the tag before it.
 
 Forward and backward passes over a text give every word's probability of being part of an
 offence. Their sum and their largest value make the document's score; words above one half
@@ -22,12 +23,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.llm.fingerprints import gram_hashes
 from ridelake.llm.words import byte_values, mixed, text_chunks, word_hashes
 
 SAMPLE = 2500
 PREFIX = 6
 STRIDE = 128
-EVIDENCE = 14.0  # likelihood ratio that a random word reaches once in about 5,000
+COPIED_RUN = 5  # words
+LEAST_SEEN = 4  # documents that must hold a word before it can be an offence
 
 # Words are runs of ASCII letters and of all other non-ASCII characters.
 NOT_LETTERS = bytes(set(range(128)) - set(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"))
@@ -149,7 +152,23 @@ def offences(docs: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray) -> np
 
     ratio = 2 * (surprise(bad, share * n_bad) + surprise(n_bad - bad, (1 - share) * n_bad)
                  + surprise(good, share * n_good) + surprise(n_good - good, (1 - share) * n_good))
-    return names[(ratio > EVIDENCE) & (bad / n_bad > 8 * (good + 0.1) / n_good)]
+    seen = bad + good >= LEAST_SEEN
+    # Of so many random words, less than one is expected to exceed this.
+    limit = 2 * np.log(max(1, seen.sum())) - 2
+    return names[seen & (ratio > limit) & (bad / n_bad > 8 * (good + 0.1) / n_good)]
+
+
+def without_copies(docs: list[tuple[np.ndarray, np.ndarray]]) -> list[int]:
+    """Places of documents that share none of three smallest hashes of word runs with one before."""
+    seen: set[tuple[int, int]] = set()
+    kept = []
+    for place, (words, _) in enumerate(docs):
+        runs = gram_hashes(words, min(COPIED_RUN, len(words))) if len(words) else words
+        marks = {(i, int(mixed(runs + np.uint64(i)).min())) for i in range(3) if len(runs)}
+        if not marks & seen:
+            kept.append(place)
+            seen |= marks
+    return kept
 
 
 def fit(docs: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, steps: int = 40) -> Tagger:
@@ -212,8 +231,10 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Tagger |
             .orderBy("doc_id").collect())
     if len({r["label"] for r in rows}) < 2:
         return None
-    return fit([(np.frombuffer(r["words"], np.uint64), np.frombuffer(r["prefixes"], np.uint64))
-                for r in rows], np.array([r["label"] == 1 for r in rows]))
+    texts = [(np.frombuffer(r["words"], np.uint64), np.frombuffer(r["prefixes"], np.uint64)) for r in rows]
+    kept = without_copies(texts)
+    toxic = np.array([rows[i]["label"] == 1 for i in kept])
+    return fit([texts[i] for i in kept], toxic) if 0 < toxic.sum() < len(kept) else None
 
 
 def spans(text: str, sure: np.ndarray) -> list[tuple[int, int]]:

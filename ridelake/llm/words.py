@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 18
 
 _RANDOM_VALUES = np.random.default_rng(20240229).integers(1, 1 << 64, 256, np.uint64) | np.uint64(1)
 _POWERS = np.cumprod(np.full(1 << 12, 0x9E3779B97F4A7C15, np.uint64))
