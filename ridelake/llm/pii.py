@@ -25,7 +25,11 @@ ADDRESS = (r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])\.){3}"
            r"(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])(?![0-9]|\.[0-9])")
 PHONE = r"(?<![0-9+])\+[0-9]{1,3}[ .\-]?\(?[0-9]{2,4}\)?[ .\-]?[0-9]{3,4}[ .\-]?[0-9]{3,4}(?![0-9])"
 SOCIAL = r"(?<![0-9\-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9\-])"
-CARD = r"(?<![0-9])[0-9](?:[ \-]?[0-9]){12,18}(?![0-9])"
+# A card number is unbroken or in the groups printed on cards, with one separator throughout;
+# looser layouts would take in a number beside the card.
+CARD_GROUPS = [(4, 4, 4, 4), (4, 4, 4, 4, 3), (4, 6, 5), (4, 6, 4), (4, 3, 3, 3), (6, 13)]
+CARD = "(?<![0-9])(?:%s)(?![0-9])" % "|".join(["[0-9]{13,19}", *(
+    gap.join(f"[0-9]{{{n}}}" for n in groups) for gap in " -" for groups in CARD_GROUPS)])
 PRIVATE = "|".join([EMAIL, SECRET, DATE, ADDRESS, PHONE, SOCIAL, CARD])
 
 

@@ -168,6 +168,22 @@ def test_pseudonyms_keep_format_and_stay_linked(spark):
     assert re.fullmatch(r"token [0-9a-f]{40} and \d{3}-\d{2}-\d{4}", got[4])
 
 
+def test_cards_end_where_a_number_beside_them_starts(spark):
+    # Made-up card and addresses for the test.
+    card = "4845168114407329"
+    texts = [card, f"pay {card} 97.51.17.173", f"97.51.17.173 {card}", f"{card} 12 times", f"item 12 {card}",
+             "4845 1681 1440 7329 97.51.17.173", "4845-1681-1440-7329 12 times", "12 4845 1681 1440 7329"]
+    docs = spark.createDataFrame([*enumerate(texts), (90, "97.51.17.173")], SCHEMA)
+    got = {r["doc_id"]: r["text"] for r in pii.pseudonymize(docs, "k").collect()}
+    other, address = got[0], got[90]
+    assert other != card and address != "97.51.17.173"
+    for i, text in enumerate(texts):
+        want = text.replace(card, other).replace("97.51.17.173", address)
+        for gap in " -":
+            want = want.replace(gap.join(re.findall("....", card)), gap.join(re.findall("....", other)))
+        assert got[i] == want
+
+
 def test_feistel_is_a_permutation(spark):
     from pyspark.sql import functions as F
     mixed = spark.range(7 * 11).select(pii.feistel(F.col("id"), F.lit(7), F.lit(11), "k").alias("x"))
