@@ -1,11 +1,11 @@
 """Pseudonyms for personal data that keep each value's format.
 
 Numbers and dates that pass validation are permuted within their own format by a keyed
-Feistel network: a card number becomes another number of the same length with the same
-checksum status, a date another calendar day, an address another address. The permutation
-depends on the value and the key only, so equal values stay equal in every document, and
-different values stay different. Text names (mail boxes, access tokens) are replaced by
-keyed hashes of the same shape and length.
+Feistel network: a card number becomes another valid number of the same length, a date
+another calendar day, an address another address. A long number whose check digit is wrong
+is no card and stays. The permutation depends on the value and the key only, so equal values
+stay equal in every document, and different values stay different. Text names (mail boxes,
+access tokens) are replaced by keyed hashes of the same shape and length.
 
 Everything is a column expression; texts without a match pass through unchanged.
 """
@@ -26,10 +26,15 @@ ADDRESS = (r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])\.){3}"
 PHONE = r"(?<![0-9+])\+[0-9]{1,3}[ .\-]?\(?[0-9]{2,4}\)?[ .\-]?[0-9]{3,4}[ .\-]?[0-9]{3,4}(?![0-9])"
 SOCIAL = r"(?<![0-9\-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9\-])"
 # A card number is unbroken or in the groups printed on cards, with one separator throughout;
-# looser layouts would take in a number beside the card.
-CARD_GROUPS = [(4, 4, 4, 4), (4, 4, 4, 4, 3), (4, 6, 5), (4, 6, 4), (4, 3, 3, 3), (6, 13)]
+# looser layouts would take in a number beside the card. Groups of four are matched as a whole
+# row, since only checksums tell where in it a card starts; a group that begins another kind
+# of value, such as a date, is not part of the row.
+CARD_GROUPS = [(4, 6, 5), (4, 6, 4), (4, 3, 3, 3), (6, 13)]
+_ENDS = r"(?![.@_%+\-]?[\p{L}0-9])"
 CARD = "(?<![0-9])(?:%s)(?![0-9])" % "|".join(["[0-9]{13,19}", *(
-    gap.join(f"[0-9]{{{n}}}" for n in groups) for gap in " -" for groups in CARD_GROUPS)])
+    gap.join(f"[0-9]{{{n}}}" for n in groups) for gap in " -" for groups in CARD_GROUPS), *(
+    f"[0-9]{{4}}(?:{gap}[0-9]{{4}}){{3}}(?![0-9])(?:{gap}[0-9]{{4}}{_ENDS})*+"
+    f"(?:{gap}[0-9]{{3}}{_ENDS})?" for gap in " -")])
 PRIVATE = "|".join([EMAIL, SECRET, DATE, ADDRESS, PHONE, SOCIAL, CARD])
 
 
@@ -98,14 +103,50 @@ def _laid_out(pattern: Column, digits: Column) -> Column:
                        put, lambda done: done["text"])
 
 
+def is_card(value: Column) -> Column:
+    """Whether a number's check digit is right; order numbers and times mostly fail."""
+    return checksum(_digits(value)) == 0
+
+
 def card_pseudonym(value: Column, key: str) -> Column:
-    """Another number of the same layout, valid if and only if the original is."""
+    """Another valid number of the same layout."""
     digits = _digits(value)
     body = _permuted_digits(F.substr(digits, F.lit(1), F.length(digits) - 1), key)
     last = F.pmod(checksum(digits) - checksum(F.concat(body, F.lit("0"))), F.lit(10))
     return _laid_out(value, F.concat(body, last.cast("string")))
 
 
+def row_parts(value: Column) -> Column:
+    """A row of four-digit groups cut into its cards and what is between them.
+
+    A card has four groups, or those and three digits more.
+    """
+    def card_size(i: Column) -> Column:
+        rest = F.substr(value, 5 * i + 1)
+        return F.struct(i.alias("at"), F.when((F.length(rest) >= 19) & is_card(F.left(rest, F.lit(19))), 19)
+                        .when((F.length(rest) == 23) & is_card(rest), 23).otherwise(0).alias("size"))
+
+    def cut(done: Column, group: Column) -> Column:
+        start, size = 5 * group["at"] + 1, group["size"]
+        parts = F.when(size > 0, F.array(F.substr(value, start, size), F.substr(value, start + size, F.lit(1)))
+                       ).otherwise(F.array(F.substr(value, start, F.lit(5))))
+        return F.when(group["at"] < done["next"], done).otherwise(F.struct(
+            F.concat(done["parts"], parts).alias("parts"),
+            (group["at"] + F.greatest(F.lit(1), F.ceil(size / 5).cast("int"))).alias("next")))
+
+    groups = F.sequence(F.lit(0), F.floor((F.length(value) - 1) / 5).cast("int"))
+    return F.aggregate(F.transform(groups, card_size),
+                       F.struct(F.array().cast("array<string>").alias("parts"), F.lit(0).alias("next")),
+                       cut, lambda done: done["parts"])
+
+
+def long_number_pseudonym(value: Column, key: str) -> Column:
+    """A match of ``CARD`` with the valid cards in it replaced."""
+    parts = F.when(value.rlike("^[0-9]{4}([ -])[0-9]{4}\\1[0-9]{4}\\1"), row_parts(value)).otherwise(F.array(value))
+    return F.array_join(F.transform(parts, lambda part: F.when(
+        (F.length(part) >= 13) & is_card(part), card_pseudonym(part, key)).otherwise(part)), "")
+
+
 def phone_pseudonym(value: Column, key: str) -> Column:
     """Another number under the same country code."""
     code = F.regexp_extract(value, r"^\+[0-9]{1,3}", 0)
@@ -159,7 +200,7 @@ def pseudonym(value: Column, key: str) -> Column:
             .when(value.contains("."), address_pseudonym(value, key))
             .when(value.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), date_pseudonym(value, key))
             .when(value.rlike("^[0-9]{3}-[0-9]{2}-[0-9]{4}$"), social_pseudonym(value, key))
-            .otherwise(card_pseudonym(value, key)))
+            .otherwise(long_number_pseudonym(value, key)))
 
 
 def private_values(text: Column) -> Column:

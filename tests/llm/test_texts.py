@@ -184,6 +184,24 @@ def test_cards_end_where_a_number_beside_them_starts(spark):
         assert got[i] == want
 
 
+def test_only_valid_card_numbers_are_replaced(spark):
+    # Made-up numbers for the test; those in ``plain`` have a wrong check digit.
+    plain = ["order 9807915762804490", "at 1700000000001 ms", "1234 5678 9012 3456 and 3782-822463-10006",
+             "1234 5678 9012 3456 1.2.3"]
+    row, long = "4845 1681 1440 7329", "6212 3456 7890 0000 003"
+    rows = [row, f"2025 {row}", f"{row} 123", f"{row} 2025", f"{row} {row}", f"1111 {row} 2025 {row} 123"]
+    docs = spark.createDataFrame([*enumerate(plain + rows), (90, long), (91, f"{row} 2024-02-28"),
+                                  (92, "2024-02-28"), (93, "3782-822463-10005")], SCHEMA)
+    got = {r["doc_id"]: r["text"] for r in pii.pseudonymize(docs, "k").collect()}
+    assert [got[i] for i in range(len(plain))] == plain
+    other = got[len(plain)]
+    assert other != row
+    assert [got[len(plain) + i] for i in range(len(rows))] == [text.replace(row, other) for text in rows]
+    assert got[90] != long and re.fullmatch(r"(\d{4} ){4}\d{3}", got[90])
+    assert got[91] == f"{other} {got[92]}" and got[92] != "2024-02-28"
+    assert re.fullmatch(r"\d{4}-\d{6}-\d{5}", got[93]) and got[93] != "3782-822463-10005"
+
+
 def test_feistel_is_a_permutation(spark):
     from pyspark.sql import functions as F
     mixed = spark.range(7 * 11).select(pii.feistel(F.col("id"), F.lit(7), F.lit(11), "k").alias("x"))
