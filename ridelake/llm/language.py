@@ -136,3 +136,18 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray], size: int = PROFI
     kept = docs.select(*names)
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
     return kept.mapInArrow(mark, f"{fields}, lang_pred string, lang_score double")
+
+
+def least_score(labelled: DataFrame, profiles: dict[str, np.ndarray], sample: int = SAMPLE) -> float:
+    """The ``lang_score`` below which a text is in none of the learned languages.
+
+    It is a third of the median of about ``sample`` labelled documents, chosen by a hash of their
+    ids. Texts in a learned language, short ones included, lie well above it; texts in another
+    script score near 0. Without labelled documents nothing can be told, and it is 0.
+    """
+    rows = labelled.filter(F.col("lang").isNotNull()).select("doc_id", "text")
+    draw = F.pmod(F.xxhash64(F.lit(10), "doc_id"), F.lit(1_000_000))
+    chosen = rows.filter(draw < int(1_000_000 * min(1, sample / max(1, rows.count()))) + 1)
+    median = (identify(chosen, profiles).filter(F.col("lang_pred") != UNDETERMINED)
+              .agg(F.median("lang_score")).first()[0])
+    return (median or 0.0) / 3

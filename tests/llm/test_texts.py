@@ -78,6 +78,18 @@ def test_language_without_examples(spark):
     assert {r["doc_id"]: r["lang_pred"] for r in language.identify(docs, profiles).collect()} == {1: None, 2: "und"}
 
 
+def test_texts_in_no_known_language_are_dropped(spark):
+    import corpus_pipeline
+    kinds = {"x": ["wald", "haus", "und", "ich", "schnee"], "y": ["forêt", "maison", "et", "je", "neige"]}
+    rows = [(i, made_up(kinds[k], i, 30), k) for i, k in enumerate("xy" * 20)]
+    more = [(100, "река и камень", None), (101, "これは文章です", None), (102, "Haus", None), (103, "la maison", None)]
+    docs = spark.createDataFrame(rows + more, "doc_id long, text string, lang string")
+    got = {r["doc_id"]: r["lang"] for r in corpus_pipeline.known_languages(spark, docs, "").collect()}
+    assert got == {i: k for i, _, k in rows} | {102: "x", 103: "y"}
+    alone = docs.filter("lang is null")  # without examples there is nothing to judge by
+    assert corpus_pipeline.known_languages(spark, alone, "").count() == 4
+
+
 def test_out_of_place_distance():
     own = language.ranked_grams("aab", 3)
     table = language.Profiles({"a": own[::-1].copy(), "b": own}, 3)
