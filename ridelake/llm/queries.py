@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm import language, mixing, ngram_join, packing, pii, quality, topk, toxicity
+from ridelake.llm import language, mixing, ngram_join, packing, pii, quality, sharding, topk, toxicity
 from ridelake.llm.tables import read, split_by_checksum
 
 # The key under which pseudonyms of this corpus are linked; a deployment sets its own.
@@ -75,3 +75,12 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return ngram_join.similar_documents(read(spark, tables_dir, "documents"))
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard of every document, 24 shards of nearly equal bytes, and its place there."""
+    docs = sharding.into_shards(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    text = F.coalesce("text", F.lit(""))
+    return docs.select("doc_id", sharding.record_size(F.col("text")).alias("size"),
+                       F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"),
+                       "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
