@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm import language, mixing, ngram_join, packing, pii, quality, sharding, topk, toxicity
+from ridelake.llm import language, mixing, ngram_join, packing, phrases, pii, quality, sharding, topk, toxicity
 from ridelake.llm.tables import read, split_by_checksum
 
 # The key under which pseudonyms of this corpus are linked; a deployment sets its own.
@@ -84,3 +84,8 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.select("doc_id", sharding.record_size(F.col("text")).alias("size"),
                        F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"),
                        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def language_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two to four words in every language."""
+    return phrases.common_phrases(read(spark, tables_dir, "documents"))
