@@ -55,39 +55,66 @@ def language_word_ids(languages: pa.Array, texts: pa.Array) -> Iterator[tuple]:
         yield text, starts, mixed(words ^ mark[rows]), rows, opens
 
 
+def in_order(values: np.ndarray) -> np.ndarray:
+    """Places of whole numbers in ascending order, equal ones by place."""
+    bits = np.uint64(len(values).bit_length())
+    if len(values) and int(values.max()) >> (64 - int(bits)):
+        return np.argsort(values, kind="stable")
+    packed = np.sort((values.astype(np.uint64) << bits) | np.arange(len(values), dtype=np.uint64))
+    return (packed & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+
+
+def distinct(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct ids in order, a place of each, and for every id its number among them."""
+    low = (np.uint64(1) << np.uint64(len(ids).bit_length())) - np.uint64(1)
+    packed = np.sort((ids & ~low) | np.arange(len(ids), dtype=np.uint64))
+    at = (packed & low).astype(np.int64)
+    new = np.append(True, ids[at[1:]] != ids[at[:-1]])[:len(ids)]
+    if (new[1:] & ((packed[1:] & ~low) == (packed[:-1] & ~low))).any():  # ids that differ in low bits only
+        names, first, number = np.unique(ids, return_index=True, return_inverse=True)
+        return names, first, number
+    number = np.empty(len(ids), np.int64)
+    number[at] = np.cumsum(new) - 1
+    return ids[at[new]], at[new], number
+
+
 def vocabulary(docs: DataFrame) -> DataFrame:
-    """(id, lang, word, n): every word of every language and how often it occurs."""
+    """(id, lang, n): how often every word of every language occurs."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, names = {}, {}
+        for batch in batches:
+            runs = [(ids, rows) for _, _, ids, rows, _ in language_word_ids(*batch.columns)]
+            ids, rows = (np.concatenate(part) for part in zip(*runs))
+            names, at, number = distinct(ids)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(names.view(np.int64)), batch.column(0).take(pa.array(rows[at])),
+                 pa.array(np.bincount(number, minlength=len(names)))], names=["id", "lang", "n"])
+
+    return docs.mapInArrow(count, "id long, lang string, n long").groupBy("id", "lang").agg(F.sum("n").alias("n"))
 
-        def found() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays(
-                [pa.array(np.array(list(counts), np.uint64).view(np.int64)), pa.array([n[0] for n in names.values()]),
-                 pa.array([n[1] for n in names.values()], pa.string()), pa.array(list(counts.values()), pa.int64())],
-                names=["id", "lang", "word", "n"])
 
+def spellings(docs: DataFrame, wanted: BitTable) -> DataFrame:
+    """(id, word) of the wanted words, and perhaps of a few others."""
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        told = np.empty(0, np.uint64)
         for batch in batches:
-            for text, starts, ids, rows, _ in language_word_ids(*batch.columns):
+            new, words = [], []
+            for text, starts, ids, _, _ in language_word_ids(*batch.columns):
+                names, at, _ = distinct(ids)
+                fresh = wanted.may_hold(names[None]) & ~np.isin(names, told)
                 ends = np.append(np.flatnonzero(_VALUES[text] == 0), len(text))
-                limits = np.append(starts[1:], len(text))
-                new, at, sizes = np.unique(ids, return_index=True, return_counts=True)
-                for name, place, size in zip(new.tolist(), at.tolist(), sizes.tolist()):
-                    if name in counts:
-                        counts[name] += size
-                        continue
-                    start = starts[place]
-                    end = min(ends[np.searchsorted(ends, start)], limits[place])
-                    counts[name] = size
-                    names[name] = (batch.column(0)[int(rows[place])].as_py(),
-                                   text[start:end].tobytes().lower().decode("utf-8", "replace"))
-            if len(counts) > WORDS_HELD:
-                yield found()
-                counts, names = {}, {}
-        if counts:
-            yield found()
-
-    return (docs.mapInArrow(count, "id long, lang string, word string, n long")
-            .groupBy("id", "lang", "word").agg(F.sum("n").alias("n")))
+                for place in at[fresh].tolist():
+                    # A word ends at a separator, or where the next text starts with a word.
+                    end = ends[np.searchsorted(ends, starts[place])]
+                    if place + 1 < len(starts):
+                        end = min(end, starts[place + 1])
+                    words.append(text[starts[place]:end].tobytes().lower().decode("utf-8", "replace"))
+                new.append(names[fresh])
+                told = np.concatenate([told, names[fresh]])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(new).view(np.int64)), pa.array(words, pa.string())],
+                                             names=["id", "word"])
+            told = told[-WORDS_HELD:]
+
+    return docs.mapInArrow(spell, "id long, word string").distinct()
 
 
 class BitTable:
@@ -121,15 +148,17 @@ class WordIndex:
     """
 
     def __init__(self, sequence: np.ndarray, depth: int):
-        self.symbols, text = np.unique(sequence, return_inverse=True)
-        rank, span = text, 1
-        while span < depth:
-            pair = rank * (rank.max() + 1) + np.roll(rank, -span)
-            rank, span = np.unique(pair, return_inverse=True)[1], 2 * span
-        self.text = text
-        self.order = np.argsort(rank, kind="stable")
+        self.symbols, _, self.text = distinct(sequence)
+        rank, span = self.text, 1
+        while True:
+            pair = (rank * (rank.max() + 1) + np.roll(rank, -span)).astype(np.uint64)
+            span *= 2
+            if span >= depth:
+                break
+            rank = distinct(pair)[2]
+        self.order = in_order(pair)
         # Row i of the order becomes row j, one word longer on the left, where came_from[j] is i.
-        self.came_from = np.argsort(text[self.order - 1], kind="stable")
+        self.came_from = in_order(self.text[self.order - 1])
 
     def words(self, rows: np.ndarray, count: int) -> np.ndarray:
         """The first words of some suffixes, one row per word."""
@@ -155,6 +184,25 @@ class WordIndex:
         return self.words(starts[going], count), np.diff(starts, append=len(interval))[going]
 
 
+def promising(sequence: np.ndarray, count: int, marked: dict[int, BitTable]) -> np.ndarray:
+    """The sequence without words that are in no run of ``count`` words with marked parts only."""
+    sequence = np.append(sequence, np.zeros(count, np.uint64))
+    starts = len(sequence) - count
+    good = np.ones(starts, bool)
+    for length, table in sorted(marked.items()):
+        if length >= count - 1 or length == 1:
+            runs = np.stack([sequence[i:len(sequence) - length + 1 + i] for i in range(length)])
+            fits = (runs != 0).all(axis=0)
+            fits[fits] = table.may_hold(runs[:, fits])
+            for i in range(count - length + 1):
+                good &= fits[i:i + starts]
+    kept = np.zeros(len(sequence), bool)
+    for i in range(count):
+        kept[i:i + starts] |= good
+    # One separator before each stretch of kept words is enough.
+    return np.where(kept, sequence, 0)[kept | np.append(kept[1:], False)]
+
+
 def phrase_counts(docs: DataFrame, count: int, marked: dict[int, BitTable]) -> DataFrame:
     """(w1, w2, ..., f): the phrases of ``count`` words whose parts ``marked`` may hold."""
     names = [f"w{i + 1}" for i in range(count)]
@@ -169,9 +217,9 @@ def phrase_counts(docs: DataFrame, count: int, marked: dict[int, BitTable]) -> D
         for batch in batches:
             for _, _, ids, _, opens in language_word_ids(*batch.columns):
                 sequence = np.zeros(len(ids) + int(opens.sum()) + 1, np.uint64)
-                sequence[np.arange(len(ids)) + np.cumsum(opens)] = np.where(marked[1].may_hold(ids[None]), ids, 0)
-                parts.append(sequence)
-                held += len(sequence)
+                sequence[np.arange(len(ids)) + np.cumsum(opens)] = ids
+                parts.append(promising(sequence, count, marked))
+                held += len(parts[-1])
                 if held > SHARD_WORDS:
                     yield index(parts)
                     parts, held = [], 0
@@ -237,11 +285,14 @@ def common_phrases(docs: DataFrame, longest: int = 4, least: int = 30, top: int
               .groupBy("phrase", "a", "left_extensions", "right_extensions")
               .agg(F.min(F.struct("score", "k", "l", "r")).alias("cut")))
 
-    named = (scored.select("*", F.posexplode("phrase").alias("place", "id")).join(words.select("id", "lang", "word"), "id")
+    scored = saved(scored, "scored")
+    used = scored.select(F.explode("phrase").alias("id")).distinct()
+    spelt = (scored.select("*", F.posexplode("phrase").alias("place", "id"))
+             .join(spellings(texts, BitTable(used, ["id"])), "id").join(words.select("id", "lang"), "id")
              .groupBy("phrase", "lang", "a", "left_extensions", "right_extensions", "cut")
-             .agg(F.array_sort(F.collect_list(F.struct("place", "word"))).alias("spelt"))
-             .select("lang", F.array_join("spelt.word", " ").alias("phrase"), "a", "cut.l", "cut.r", "cut.score",
-                     *[F.coalesce(f"{side}_extensions", F.lit(0)).alias(f"{side}_extensions") for side in ("left", "right")]))
+             .agg(F.array_sort(F.collect_list(F.struct("place", "word"))).alias("spelt")))
+    named = spelt.select("lang", F.array_join("spelt.word", " ").alias("phrase"), "a", "cut.l", "cut.r", "cut.score", *[
+        F.coalesce(f"{side}_extensions", F.lit(0)).alias(f"{side}_extensions") for side in ("left", "right")])
     order = [F.desc("score"), F.desc("a"), "phrase"]
     salted = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(SALTS))).orderBy(*order)
     best = named.withColumn("rank", F.row_number().over(salted)).filter(F.col("rank") <= top)
