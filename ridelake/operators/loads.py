@@ -60,6 +60,19 @@ def repoint_table(spark: SparkSession, table: str, content: DataFrame, new_locat
     return int(observation.get["rows"])
 
 
+def replace_table(content: DataFrame, table: str, new_location: str) -> None:
+    """Create a table, or replace the rows of an unpartitioned one.
+
+    The rows are written first, so a failure leaves the table as it was.
+    """
+    spark = content.sparkSession
+    if spark.catalog.tableExists(table):
+        repoint_table(spark, table, content, new_location)
+    else:
+        content.write.parquet(new_location)
+        spark.catalog.createTable(table, new_location, "parquet")
+
+
 def align_to_target(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the target's columns, in the target's order, by name from ``df``."""
     missing = [f.name for f in schema.fields if f.name not in df.columns]

@@ -19,13 +19,15 @@ grouped aggregation whose map-side partial aggregation keeps hot keys cheap.
 
 from __future__ import annotations
 
+import datetime as dt
+import itertools
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import or_
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -164,10 +166,10 @@ def evaluate_checks(specs: Iterable[CheckSpec],
     ``resolve`` maps a table name to a DataFrame, or ``None`` when it is missing.
     """
     specs = list(specs)
-    results: dict[int, CheckResult] = {}
+    results: dict[int, CheckResult] = {}  # by position: ids may repeat
     tables: dict[str, DataFrame | None] = {}
-    count_jobs: dict[str, list[tuple[CheckSpec, Column]]] = {}
-    duplicate_jobs: list[tuple[CheckSpec, DataFrame]] = []
+    count_jobs: dict[str, list[tuple[int, Column]]] = {}
+    duplicate_jobs: list[tuple[int, DataFrame]] = []
 
     def table(name: str) -> DataFrame | None:
         if name not in tables:
@@ -177,34 +179,34 @@ def evaluate_checks(specs: Iterable[CheckSpec],
                 tables[name] = None
         return tables[name]
 
-    for spec in specs:
+    for at, spec in enumerate(specs):
         df = table(spec.table_name)
         if spec.metric_name not in ROW_COUNT_METRICS + (DUPLICATE_METRIC,):
-            results[spec.check_id] = CheckResult(spec, None, f"unsupported metric {spec.metric_name!r}")
+            results[at] = CheckResult(spec, None, f"unsupported metric {spec.metric_name!r}")
             continue
         if df is None:
-            results[spec.check_id] = CheckResult(spec, None, f"table {spec.table_name!r} not found")
+            results[at] = CheckResult(spec, None, f"table {spec.table_name!r} not found")
             continue
         try:
             predicate = spec_predicate(df, spec.key_by_val)
         except (FilterSpecError, ValueError) as exc:
-            results[spec.check_id] = CheckResult(spec, None, str(exc))
+            results[at] = CheckResult(spec, None, str(exc))
             continue
         if spec.metric_name in ROW_COUNT_METRICS:
-            count_jobs.setdefault(spec.table_name, []).append((spec, predicate))
+            count_jobs.setdefault(spec.table_name, []).append((at, predicate))
             continue
         keys = list(spec.key_cols or [])
         missing = [k for k in keys if k not in df.columns]
         if not keys or missing:
             problem = "duplicate check without key columns" if not keys else f"unknown key columns {missing}"
-            results[spec.check_id] = CheckResult(spec, None, problem)
+            results[at] = CheckResult(spec, None, problem)
             continue
-        duplicate_jobs.append((spec, duplicate_count(df, keys, predicate)))
+        duplicate_jobs.append((at, duplicate_count(df, keys, predicate)))
 
     # Duplicate counts: one job for all, each check alone if one of them cannot run.
-    for (spec, _), count in zip(duplicate_jobs, _together([metric for _, metric in duplicate_jobs])):
+    for (at, _), count in zip(duplicate_jobs, _together([metric for _, metric in duplicate_jobs])):
         problem = count if isinstance(count, str) else None
-        results[spec.check_id] = CheckResult(spec, None if problem else count, problem)
+        results[at] = CheckResult(specs[at], None if problem else count, problem)
 
     # Row counts: one scan per table, limited to rows that some check wants.
     for name, jobs in count_jobs.items():
@@ -212,11 +214,11 @@ def evaluate_checks(specs: Iterable[CheckSpec],
             counts = _row_counts(tables[name], [p for _, p in jobs])
         except Exception:  # some check cannot run: count each alone, so that only it fails
             counts = [_row_count_or_problem(tables[name], p) for _, p in jobs]
-        for (spec, _), count in zip(jobs, counts):
+        for (at, _), count in zip(jobs, counts):
             problem = count if isinstance(count, str) else None
-            results[spec.check_id] = CheckResult(spec, None if problem else count, problem)
+            results[at] = CheckResult(specs[at], None if problem else count, problem)
 
-    ordered = [results[s.check_id] for s in specs]
+    ordered = [results[at] for at in range(len(specs))]
     for result in ordered:
         result.status = _status(result.spec, result.observed)
     return ordered
@@ -242,14 +244,16 @@ def gate(results: Sequence[CheckResult], report: DataFrame) -> None:
 
 def specs_from_rows(rows: Iterable[Any]) -> list[CheckSpec]:
     """Check specifications from table rows or dictionaries; every entry but the metric and
-    the table may be absent. Checks without an id are numbered by position."""
+    the table may be absent. Checks without an id get the lowest ids that no other check has."""
     specs = []
-    for position, row in enumerate(rows, 1):
-        check = row.asDict(recursive=True) if hasattr(row, "asDict") else row
+    checks = [row.asDict(recursive=True) if hasattr(row, "asDict") else row for row in rows]
+    given = {int(check["check_id"]) for check in checks if check.get("check_id") is not None}
+    free = (number for number in itertools.count(1) if number not in given)
+    for check in checks:
         threshold = check.get("threshold") or {}
         keys = check.get("key_cols", check.get("key_col"))
         specs.append(CheckSpec(
-            check_id=int(check.get("check_id", position)),
+            check_id=next(free) if check.get("check_id") is None else int(check["check_id"]),
             metric_name=check["metric_name"],
             table_name=check["table_name"] if "table_name" in check else check["tableName"],
             key_by_val=check.get("key_by_val"),
@@ -268,6 +272,40 @@ def specs_from_dictionary(checks: Mapping[str, Mapping[str, Any]] | Iterable[Map
     return specs_from_rows(checks)
 
 
+def volume_checks(df: DataFrame, date_col: str, key_col: str, start: dt.date, end: dt.date,
+                  history_days: int = 28, tolerance: float = 5.0) -> DataFrame:
+    """Daily row counts per key against bounds learned from the days before.
+
+    One row per key found in ``start..end`` and day from ``start + history_days`` on, days
+    without rows included. The expected count is the median of the ``history_days`` counts
+    before a day, and the spread the median of their distances from it, but at least 1. A day
+    fails when its count is more than ``tolerance`` spreads away. The counts are one row per
+    key and day, however many rows a key has.
+    """
+    days = df.where(F.col(date_col).between(F.lit(start), F.lit(end)))
+    counts = days.groupBy(key_col, date_col).agg(F.count(F.lit(1)).alias("rows"))
+    spine = counts.select(key_col).distinct().withColumn(
+        date_col, F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY"))))
+    same = spine[key_col].eqNullSafe(counts[key_col]) & (spine[date_col] == counts[date_col])
+    filled = spine.join(counts, same, "left").select(
+        spine[date_col], spine[key_col], F.coalesce("rows", F.lit(0)).alias("observed"))
+    before = Window.partitionBy(key_col).orderBy(date_col).rowsBetween(-history_days, -1)
+
+    def median(values: Column) -> Column:
+        ordered = F.array_sort(values)
+        return (ordered[(history_days - 1) // 2] + ordered[history_days // 2]) / F.lit(2.0)
+
+    learned = (filled.withColumn("history", F.collect_list("observed").over(before))
+               .where(F.col(date_col) >= F.lit(start + dt.timedelta(days=history_days)))
+               .withColumn("expected", median(F.col("history")))
+               .withColumn("spread", F.greatest(F.lit(1.0), median(F.transform(
+                   "history", lambda n: F.abs(n - F.col("expected"))))))
+               .withColumn("lower", F.greatest(F.lit(0.0), F.col("expected") - tolerance * F.col("spread")))
+               .withColumn("upper", F.col("expected") + tolerance * F.col("spread")))
+    return learned.select(date_col, key_col, "observed", "expected", "spread", "lower", "upper",
+                          verdict(F.col("observed"), F.col("lower"), F.col("upper"), F.lit(True)).alias("status"))
+
+
 def slice_checks(df: DataFrame, date_col: str, key_cols: Sequence[str], id_col: str,
                  start, end, row_lower: int = 1, dup_upper: int = 0) -> DataFrame:
     """Row-count and duplicate-id checks for every (date, keys...) slice in ``[start, end]``.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.predicates import spec_predicate
-from ridelake.operators import quality
+from ridelake.operators import keys, quality
 from ridelake.sources.tables import read_table, table_exists
 
 # Filter of the standard row-count metric: IN rows of the first half of January 2025.
@@ -155,6 +155,18 @@ def dq_slice_checks(spark: SparkSession, tables_dir: str, start=dt.date(2025, 1,
                                 ["country"], "id", start, end)
 
 
+def slice_volume_checks(spark: SparkSession, tables_dir: str, start=dt.date(2024, 7, 1),
+                        end=dt.date(2025, 6, 30)) -> DataFrame:
+    """Days on which a country delivered far more or fewer rows than in the four weeks before."""
+    return quality.volume_checks(read_table(spark, tables_dir, "huge_table"), "created_at", "country", start, end)
+
+
+def candidate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The smallest column sets that identify a row of each data table."""
+    names = ("huge_table", "booking_data", "passenger_data", "session_src", "session_tgt")
+    return keys.key_report((name, read_table(spark, tables_dir, name)) for name in names)
+
+
 # Row-count metric in DuckDB SQL.
 DQ_ROW_COUNT_SQL = """
 SELECT count(*) AS observed FROM huge_table
@@ -212,3 +224,22 @@ SELECT created_at, country, 'row_count' AS check_name, rows AS observed,
 UNION ALL
 SELECT created_at, country, 'duplicate_ids', dups, CASE WHEN dups = 0 THEN 'pass' ELSE 'fail' END FROM s
 """
+
+# Every country's daily counts, and medians over the 28 days before each day.
+SLICE_VOLUME_CHECKS_SQL = """
+WITH counts AS (SELECT country, created_at, count(*) AS n FROM huge_table
+                WHERE created_at BETWEEN DATE '2024-07-01' AND DATE '2025-06-30' GROUP BY ALL),
+spine AS (SELECT country, CAST(d AS DATE) AS created_at FROM (SELECT DISTINCT country FROM counts),
+          generate_series(DATE '2024-07-01', DATE '2025-06-30', INTERVAL 1 DAY) t(d)),
+filled AS (SELECT s.created_at, s.country, coalesce(n, 0) AS observed FROM spine s LEFT JOIN counts c
+           ON c.created_at = s.created_at AND c.country IS NOT DISTINCT FROM s.country),
+history AS (SELECT *, list(observed) OVER w AS before, median(observed) OVER w AS expected FROM filled
+            WINDOW w AS (PARTITION BY country ORDER BY created_at ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)),
+bounds AS (SELECT *, greatest(1.0, list_median(list_transform(before, lambda x: abs(x - expected)))) AS spread
+           FROM history WHERE created_at >= DATE '2024-07-29')
+SELECT created_at, country, observed, expected, spread, greatest(0, expected - 5 * spread) AS lower,
+       expected + 5 * spread AS upper,
+       CASE WHEN observed BETWEEN greatest(0, expected - 5 * spread) AND expected + 5 * spread
+            THEN 'pass' ELSE 'fail' END AS status
+FROM bounds
+"""

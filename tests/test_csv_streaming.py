@@ -146,3 +146,21 @@ def test_quarantine_split_puts_every_row_in_one_table(spark, tmp_path):
     assert clean == ["1", "1"]
     assert held == [("2", "missing_passenger"), ("3", "bad_created"), ("4", "bad_close"),
                     ("5", "close_before_created")]
+
+
+def test_finished_sessions_are_reported_once_while_bookings_arrive(spark, tmp_path):
+    from ridelake.streaming.finished_sessions import read_finished_sessions, start_finished_sessions
+    source, state = str(tmp_path / "src"), str(tmp_path / "state")
+    # Made-up arrivals: the second batch joins two sessions of the first, within the allowed delay.
+    batches = [[("1", "a", "2024-01-01 10:00:00", None), ("2", "a", "2024-01-01 10:08:00.5", None), ("3", None, "2024-01-01 10:00:00", None),
+                ("4", "b", "bad", None)],
+               [("5", "a", "2024-01-01 10:04:00", None), ("5", "a", "2024-01-01 10:04:00", None), ("6", "a", "2024-01-04 10:13:02", None)],
+               [("7", "a", "2024-01-03 00:00:00", None), ("8", "b", "2024-01-08 00:00:00", None)]]
+    seen = []
+    for rows in batches:
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        start_finished_sessions(spark, source, state)
+        seen.append(sorted((r["id_session"], r["bookings"]) for r in read_finished_sessions(spark, state).collect()))
+    assert seen == [[], [("0", 1), ("a_0", 4)], [("0", 1), ("a_0", 4), ("a_1", 1), ("a_2", 1)]]
+    start_finished_sessions(spark, source, state)
+    assert read_finished_sessions(spark, state).count() == 4

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import uuid
 
 import pytest
 
-from ridelake.plans import cohorts, loads, quality, reports, sessions, windows
+from ridelake.plans import cohorts, history, lifecycle, loads, quality, reports, sessions, windows
+from ridelake.sources.tables import read_table
 
 CASES = [
     (sessions.booking_sessions, sessions.BOOKING_SESSIONS_SQL),
@@ -51,6 +54,9 @@ CASES = [
     (reports.daily_bookings_by_country, reports.DAILY_BOOKINGS_BY_COUNTRY_SQL),
     (reports.daily_sessions, reports.DAILY_SESSIONS_SQL),
     (reports.top_passengers, reports.TOP_PASSENGERS_SQL),
+    (quality.slice_volume_checks, quality.SLICE_VOLUME_CHECKS_SQL),
+    (lifecycle.first_booking_wait, lifecycle.FIRST_BOOKING_WAIT_SQL),
+    (lifecycle.passenger_open_time, lifecycle.PASSENGER_OPEN_TIME_SQL),
 ]
 
 
@@ -59,3 +65,18 @@ CASES = [
 def test_report_equals_sql(spark, compare, data_root, folder, fn, sql):
     tables = os.path.join(data_root, folder)
     compare(fn(spark, tables), tables, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_written_tables_equal_sql(spark, compare, data_root, folder, tmp_path):
+    tables, db = os.path.join(data_root, folder), f"w_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{tmp_path}/db'")
+    for _ in range(2):
+        lifecycle.booking_fact_job(spark, tables, f"{db}.facts", f"{db}.held", str(tmp_path / uuid.uuid4().hex))
+        history.session_history_job(spark, tables, f"{db}.history", str(tmp_path / uuid.uuid4().hex))
+    compare(spark.table(f"{db}.facts"), tables, lifecycle.BOOKING_FACT_SQL)
+    compare(spark.table(f"{db}.history"), tables, history.SESSION_HISTORY_SQL)
+    read_table(spark, tables, "session_tgt").write.saveAsTable(f"{db}.sessions")
+    loaded = history.session_delta_load_job(spark, read_table(spark, tables, "session_src"), f"{db}.sessions",
+                                            dt.date(2025, 7, 1), str(tmp_path / "changes"))
+    compare(loaded, tables, history.SESSION_DELTA_LOAD_SQL)
