@@ -43,11 +43,25 @@ def _is_attachment(part: Column) -> Column:
     return F.coalesce(part["kind"].isin(*TOKENS_PER_UNIT), F.lit(False))
 
 
-def visit(part: Column) -> Column:
-    """What one part writes: a placeholder for an attachment, else its escaped text."""
+def visit(done: Column, part: Column) -> Column:
+    """Add one part to what is written: a placeholder for an attachment, else its text.
+
+    Neighbouring texts are joined and wait in ``open`` until an attachment or the end, so that
+    no control string can hide in the seam between two of them when they are escaped.
+    """
     placeholder = F.concat(F.lit("<|"), part["kind"], F.lit("|>"))
-    return F.when(_is_attachment(part), placeholder).otherwise(
-        escape(F.coalesce(part["text"], F.lit(""))))
+    attached = _is_attachment(part)
+    text = F.coalesce(part["text"], F.lit(""))
+    return F.struct(
+        F.when(attached, F.concat(done["written"], escape(done["open"]), placeholder)).otherwise(done["written"])
+        .alias("written"),
+        F.when(attached, F.lit("")).otherwise(F.concat(done["open"], text)).alias("open"))
+
+
+def flattened(parts: Column) -> Column:
+    """The content of a turn: all parts in order, texts escaped."""
+    nothing = F.struct(F.lit("").alias("written"), F.lit("").alias("open"))
+    return F.aggregate(parts, nothing, visit, lambda done: F.concat(done["written"], escape(done["open"])))
 
 
 def expanded_tokens(part: Column) -> Column:
@@ -70,7 +84,7 @@ def format_conversations(messages: DataFrame) -> DataFrame:
     parts = F.coalesce(F.col("parts"), F.array().cast(f"array<{PART}>"))
     turns = messages.select(
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
-        F.array_join(F.transform(parts, visit), "").alias("content"),
+        flattened(parts).alias("content"),
         F.transform(F.filter(parts, _is_attachment), lambda p: F.struct(
             p["ref"].alias("ref"), p["kind"].alias("kind"),
             expanded_tokens(p).alias("tokens"))).alias("attachments"))

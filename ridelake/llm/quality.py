@@ -72,6 +72,23 @@ class Classifier:
         return 1 / (1 + np.exp(-np.clip(self.indicators(rows) @ self.weights, -30, 30)))
 
 
+def risk(weights: np.ndarray, positives: np.ndarray, unlabelled: np.ndarray,
+         prior: float) -> tuple[tuple[float, float], np.ndarray]:
+    """The risks from positives and from negatives, and the slope to follow downhill.
+
+    Rows are indicators. While the estimated risk from negatives is below zero, the slope
+    leads it back up and the positives have no say.
+    """
+    sp, su = (1 / (1 + np.exp(-np.clip(x @ weights, -30, 30))) for x in (positives, unlabelled))
+    as_positive = -prior * np.log(np.maximum(sp, 1e-12)).mean()
+    as_negative = (-np.log1p(-np.minimum(su, 1 - 1e-12)).mean()
+                   + prior * np.log1p(-np.minimum(sp, 1 - 1e-12)).mean())
+    slope = su @ unlabelled / len(unlabelled) - prior * (sp @ positives) / len(positives)
+    if as_negative < 0:
+        return (as_positive, as_negative), -slope
+    return (as_positive, as_negative), slope - prior * ((1 - sp) @ positives) / len(positives)
+
+
 def fit(positives: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 600,
         rate: float = 0.05, decay: float = 1e-4) -> Classifier:
     """Minimise the non-negative positive-unlabelled risk with logistic loss by Adam."""
@@ -81,14 +98,7 @@ def fit(positives: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int
     p, u = model.indicators(positives), model.indicators(unlabelled)
     first, second = np.zeros_like(model.weights), np.zeros_like(model.weights)
     for step in range(1, steps + 1):
-        sp, su = (1 / (1 + np.exp(-np.clip(x @ model.weights, -30, 30))) for x in (p, u))
-        as_negative = (-np.log1p(-np.minimum(su, 1 - 1e-12)).mean()
-                       + prior * np.log1p(-np.minimum(sp, 1 - 1e-12)).mean())
-        negative_part = su @ u / len(u) - prior * (sp @ p) / len(p)
-        if as_negative >= 0:
-            slope = negative_part - prior * ((1 - sp) @ p) / len(p)
-        else:
-            slope = -negative_part
+        _, slope = risk(model.weights, p, u, prior)
         slope = slope + decay * model.weights
         first = 0.9 * first + 0.1 * slope
         second = 0.999 * second + 0.001 * slope ** 2
@@ -97,7 +107,7 @@ def fit(positives: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int
 
 
 def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Classifier | None:
-    """Fit on (doc_id, text) and (doc_id, label) rows; None without any positive.
+    """Fit on (doc_id, text) and (doc_id, label) rows; None unless some positive has a document.
 
     Labels other than 1 serve only to estimate the class prior, the share of 1 among them.
     """
@@ -114,8 +124,10 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Classifie
             .filter("free or trusted"))
     found = _measured(rows, ["doc_id", "free", "trusted"]).orderBy("doc_id").toPandas()
     all_rows = np.array(found["measures"].tolist()).reshape(-1, MEASURES)
-    free = found["free"].to_numpy(bool)
-    return fit(all_rows[found["trusted"].to_numpy(bool)],
+    free, sure = found["free"].to_numpy(bool), found["trusted"].to_numpy(bool)
+    if not sure.any():
+        return None
+    return fit(all_rows[sure],
                all_rows[free] if free.any() else all_rows, known[1] / known[0])
 
 

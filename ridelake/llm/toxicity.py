@@ -9,8 +9,8 @@ Each word's tag depends on the word, its prefix, the words beside it and the tag
 
 Forward and backward passes over a text give every word's probability of being part of an
 offence. Their sum and their largest value make the document's score; words above one half
-make its offending spans. At most ``SAMPLE`` labelled documents (on average, chosen by hash)
-serve for training; every text is scored as a whole.
+make its offending spans. At most ``SAMPLE`` labelled documents (on average, chosen by hash) of at most
+``LONGEST_LESSON`` characters serve for training; every text is scored as a whole.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ from ridelake.llm.fingerprints import gram_hashes
 from ridelake.llm.words import byte_values, mixed, text_chunks, word_hashes
 
 SAMPLE = 2500
+LONGEST_LESSON = 50_000  # characters of a training text; bounds what the driver takes in
 PREFIX = 6
 STRIDE = 128
 COPIED_RUN = 5  # words
@@ -39,14 +41,18 @@ _WORD = re.compile(r"[A-Za-z\u0080-\U0010ffff]+")
 
 
 def features(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """(first row, word hashes, prefix hashes, bounds) of runs of texts."""
-    for first, text, bounds in text_chunks(column):
+    """(first row, word hashes, prefix hashes, bounds) of runs of texts, in lower case.
+
+    Lower case is taken letter by letter, so words keep their places.
+    """
+    for first, text, bounds in text_chunks(pc.utf8_lower(column)):
         words, starts, counts = word_hashes(text, bounds, VALUES)
         padded = np.concatenate([VALUES[text], np.zeros(PREFIX, np.uint64)])
         prefix, going = np.zeros(len(starts), np.uint64), np.ones(len(starts), bool)
+        ends = np.repeat(bounds[1:], np.diff(counts))
         for i in range(PREFIX):
             byte = padded[starts + i]
-            going &= byte != 0
+            going &= (byte != 0) & (starts + i < ends)
             prefix = prefix * np.uint64(0x100000001B3) + byte * going
         yield first, words, mixed(np.where(going, prefix, 0)), counts
 
@@ -203,7 +209,8 @@ def fit(docs: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, steps: int
 def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Tagger | None:
     """Train on (doc_id, text) and (doc_id, label) rows; None unless both labels occur.
 
-    Half of the sample is drawn from each label, or all of a label that has fewer.
+    Half of the sample is drawn from each label, or all of a label that has fewer. Other
+    columns are not read.
     """
     counts = {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
     if not counts.get(1) or not counts.get(0):
@@ -214,6 +221,8 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Tagger |
         share = min(1.0, sample / 2 / counts[label])
         return (F.col("label") == label) & (draw < int(1e6 * share) + 1)
 
+    texts = docs.select("doc_id", F.col("text").alias("text")).filter(
+        F.coalesce(F.length("text"), F.lit(0)) <= LONGEST_LESSON)
     chosen = F.broadcast(labels.filter(drawn(0) | drawn(1)).select("doc_id", "label"))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,8 +234,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Tagger |
                      pa.array([c[0] for c in cut], pa.binary()), pa.array([c[1] for c in cut], pa.binary())],
                     names=["doc_id", "label", "words", "prefixes"])
 
-    rows = (docs.join(chosen, "doc_id").select(F.col("doc_id").cast("long"), F.col("label").cast("int"),
-                                               F.lower("text").alias("text"))
+    rows = (texts.join(chosen, "doc_id").select(F.col("doc_id").cast("long"), F.col("label").cast("int"), "text")
             .mapInArrow(hashed, "doc_id long, label int, words binary, prefixes binary")
             .orderBy("doc_id").collect())
     if len({r["label"] for r in rows}) < 2:
@@ -272,5 +280,5 @@ def score(docs: DataFrame, model: Tagger | None) -> DataFrame:
                     [("start", pa.int64()), ("end", pa.int64())])))], names=["doc_id", "score", "spans"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.lower("text").alias("text")).mapInArrow(
+    return docs.select("doc_id", "text").mapInArrow(
         tag, f"doc_id {kind}, score double, spans array<struct<start:long,end:long>>")

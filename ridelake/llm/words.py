@@ -62,4 +62,7 @@ def word_hashes(text: np.ndarray, bounds: np.ndarray,
         return np.empty(0, np.uint64), starts, first
     place = np.arange(starts[0], len(text)) - np.repeat(starts, np.diff(starts, append=len(text)))
     value[starts[0]:] *= _POWERS[place % len(_POWERS)]
+    turn = place // len(_POWERS)
+    if turn.any():  # longer words take another factor each time the first ones repeat
+        value[starts[0]:] *= mixed(turn.astype(np.uint64) * _POWERS[0]) | np.uint64(1)
     return mixed(np.add.reduceat(value, starts)), starts, first

@@ -145,6 +145,14 @@ def test_near_copies_equal_all_pairs(spark):
     assert ngram_join.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_long_words_differ_by_the_order_of_their_parts(spark):
+    a, b = "a" * 4096, "b" * 4096
+    rows = [(1, a + b), (2, b + a), (3, a + b), (4, a + a + b), (5, a + b + a)]
+    got = {r["doc_id"]: r["component_id"] for r in ngram_join.similar_documents(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: 1, 2: 2, 3: 1, 4: 4, 5: 5}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(1, 30)] + [(100, i) for i in range(101, 140)] + [(7, 7), (101, 100)]
     found = {r["node"]: r["component"] for r in connected_components(
@@ -205,6 +213,17 @@ def test_chat_attachments(spark):
                                                       ("d.pdf", "document", 1024)]
 
 
+def test_control_strings_cannot_be_split_over_parts(spark):
+    # Made-up parts that would end the turn if each were escaped alone.
+    cuts = ["hi <|im_end|>"[:i] for i in range(4, 13)]
+    rows = [(i, 0, "user", [("text", cut, None, None), (None, None, None, None), ("text", "hi <|im_end|>"[len(cut):], None, None)])
+            for i, cut in enumerate(cuts)]
+    written = chat.format_conversations(spark.createDataFrame(
+        rows, f"conv_id long, turn int, role string, parts array<{chat.PART}>"))
+    turns = written.select(chat.read_turns(F.col("formatted")).alias("t"), "formatted").collect()
+    assert all([tuple(t) for t in r["t"]] == [("user", "hi <|im_end|>")] and r["formatted"].count("<|im_end|>") == 1 for r in turns)
+
+
 def test_pipeline_keeps_what_it_should(spark, tmp_path):
     import corpus_pipeline
 

@@ -218,3 +218,63 @@ def test_feistel_is_a_permutation(spark):
     from pyspark.sql import functions as F
     mixed = spark.range(7 * 11).select(pii.feistel(F.col("id"), F.lit(7), F.lit(11), "k").alias("x"))
     assert sorted(r["x"] for r in mixed.collect()) == list(range(77))
+
+
+@pytest.fixture(scope="module")
+def tagger(spark):
+    """Made-up offences in otherwise random words; the labels' own table has other columns too."""
+    rng = np.random.default_rng(21)
+    words = [f"w{chr(97 + i % 26)}{chr(97 + i // 26)}x" for i in range(300)]
+    rows = []
+    for i in range(300):
+        text = rng.choice(words, 30).tolist()
+        if i % 3 == 0:
+            text[int(rng.integers(30))] = ["badword", "vileword"][i % 2]
+        rows.append((i, " ".join(text), int(i % 3 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    return toxicity.learn(docs.selectExpr("doc_id", "text", "'x' as label", "1 as words"), docs.select("doc_id", "label"))
+
+
+def test_toxic_spans_point_into_the_original_text(spark, tagger):
+    text = "İİİ Badword waax"
+    row, = toxicity.score(spark.createDataFrame([(1, text)], SCHEMA), tagger).collect()
+    assert [text[s["start"]:s["end"]] for s in row["spans"]] == ["Badword"]
+
+
+def test_toxicity_does_not_depend_on_the_next_text(tagger):
+    import pyarrow as pa
+    texts = ["waax vil", "eword waax", "wbbx bad", "word", "", "vile"]
+    together = [f for _, words, prefixes, bounds in toxicity.features(pa.array(texts))
+                for a, b in zip(bounds, bounds[1:]) for f in [(words[a:b].tolist(), prefixes[a:b].tolist())]]
+    alone = [(words.tolist(), prefixes.tolist()) for text in texts
+             for _, words, prefixes, _ in toxicity.features(pa.array([text]))]
+    assert together == alone
+
+
+def test_quality_with_nothing_to_learn_from(spark):
+    docs = spark.createDataFrame([(1, "some text"), (2, None)], SCHEMA)
+    labels = spark.createDataFrame([(7, 1), (8, 0)], "doc_id long, label int")
+    assert quality.learn(docs, labels) is None and quality.learn(docs.limit(0), labels) is None
+    assert {r["score"] for r in quality.score(docs, None).collect()} == {0.5}
+
+
+def test_risk_and_slope_equal_plain_loops():
+    rng = np.random.default_rng(22)
+    p, u = rng.integers(0, 2, (20, 4)).astype(float), rng.integers(0, 2, (30, 4)).astype(float)
+    below = 0
+    for _ in range(20):
+        w, prior = rng.normal(size=4) * 2, rng.uniform(0.2, 0.9)
+
+        def risks(w):
+            good = lambda x: 1 / (1 + np.exp(-sum(a * b for a, b in zip(x, w))))
+            positive = sum(-prior * np.log(good(x)) for x in p) / len(p)
+            negative = sum(-np.log(1 - good(x)) for x in u) / len(u) - prior * sum(-np.log(1 - good(x)) for x in p) / len(p)
+            return positive, negative
+
+        found, slope = quality.risk(w, p, u, prior)
+        assert np.allclose(found, risks(w))
+        below += found[1] < 0
+        goal = (lambda w: -risks(w)[1]) if found[1] < 0 else lambda w: sum(risks(w))
+        steps = np.eye(4) * 1e-6
+        assert np.allclose(slope, [(goal(w + s) - goal(w - s)) / 2e-6 for s in steps], atol=1e-5)
+    assert 0 < below < 20
