@@ -20,7 +20,15 @@ with at least half of the surplus is verified. Blocks shared by many documents (
 large families of copies) are set aside. A link that misses its count above must have the
 other half of the surplus in such blocks, so only documents with that many are looked at
 further. They are compared with the block's first document, which joins most of a family of
-copies, and then those outside a block's main component with all others of the block.
+copies.
+
+If a block still holds several components, its documents are joined once more, on all of their
+blocks and the rarest first. A document of m shingles differs from any it is linked to in at
+most m / 3 blocks, so the rarest block that two linked documents share is among the first
+m / 3 + 1 of each, and only these are joined. Documents that have a passage in common but are
+otherwise different meet a few others each on blocks of their own, however many they are. Only
+where a document consists of common passages almost wholly do its first blocks belong to
+crowds; there, those outside a block's main component are compared with the others.
 
 Equal sets are one class from the start. Before whole sets are fetched, a pair must pass a
 small sketch of one bit per block that travels with each document: the sizes must fit, and
@@ -36,7 +44,7 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.llm.components import connected_components
@@ -90,10 +98,10 @@ def bands(size: int) -> list[int]:
     return [own] if own == 0 or 3 * size >= 4 * 4 ** own else [own, own - 1]
 
 
-def written_blocks(shingles: np.ndarray) -> np.ndarray:
+def written_blocks(shingles: np.ndarray, every: bool = False) -> np.ndarray:
     """Keys of the blocks that a document is joined on, each with its band in the low bits.
 
-    Small bands have so many blocks that two shingles of a set practically never share one.
+    These are as many as linked documents may differ in and the surplus, or every one. Small bands have so many blocks that two shingles of a set practically never share one.
     """
     keys = []
     for band in bands(len(shingles)):
@@ -102,7 +110,7 @@ def written_blocks(shingles: np.ndarray) -> np.ndarray:
         wanted = (len(shingles) + largest) // 7 + surplus(band)
         block = ((shingles >> np.uint64(32)) * blocks) >> np.uint64(32)
         starts = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
-        if len(starts) > wanted:
+        if len(starts) > wanted and not every:
             shingles_used, starts = shingles[:starts[wanted]], starts[:wanted]
         else:
             shingles_used = shingles
@@ -138,9 +146,17 @@ def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(keys))
 
 
-def sent_blocks(docs: DataFrame, groups: int) -> DataFrame:
+def given_sets(column: pa.Array) -> Iterator[np.ndarray]:
+    """Shingle sets from their bytes."""
+    return (np.frombuffer(value.as_buffer(), np.uint64) for value in column)
+
+
+def sent_blocks(column: DataFrame, groups: int, every: bool = False) -> DataFrame:
     """Blocks of all documents as packed (group, keys, classes) rows, grouped by key.
 
+    ``column`` holds texts, or with ``every`` the shingle sets of documents all of whose
+    blocks are wanted.
+
     Of a block that a crowd shares within one task, just enough entries go to the key's own
     group to show it as a crowd; the rest are spread over as many groups again.
     """
@@ -165,13 +181,13 @@ def sent_blocks(docs: DataFrame, groups: int) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, classes, held, seen = [], [], 0, set()
         for batch in batches:
-            for shingles in shingle_sets(batch.column(0)):
+            for shingles in given_sets(batch.column(0)) if every else shingle_sets(batch.column(0)):
                 name = class_id(shingles)
                 if not len(shingles) or name in seen:
                     continue
                 seen.add(name)
                 classes.append(name)
-                keys.append(written_blocks(shingles))
+                keys.append(written_blocks(shingles, every))
                 held += len(keys[-1])
                 if held > KEYS_PER_SEND:
                     yield pack(keys, classes)
@@ -179,7 +195,7 @@ def sent_blocks(docs: DataFrame, groups: int) -> DataFrame:
         if keys:
             yield pack(keys, classes)
 
-    return docs.select("text").mapInArrow(send, "group long, keys binary, classes binary")
+    return column.mapInArrow(send, "group long, keys binary, classes binary")
 
 
 def meetings(sent: DataFrame, groups: int) -> DataFrame:
@@ -217,6 +233,23 @@ def meetings(sent: DataFrame, groups: int) -> DataFrame:
     return sent.groupBy("group").applyInArrow(meet, "band long, a long, b long, n long")
 
 
+def key_groups(documents: DataFrame, blocks: Column) -> int:
+    """How many groups to deal the blocks of some documents to."""
+    return max(64, int(documents.agg(F.sum(blocks)).first()[0] or 0) // KEYS_PER_GROUP)
+
+
+def block_counts(sets: DataFrame) -> DataFrame:
+    """(id, band, blocks): in how many blocks of each of its bands a document has shingles."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(name, int(band), int(n)) for name, shingles in zip(batch.column(0).to_pylist(), given_sets(batch.column(1)))
+                     for band, n in zip(*np.unique(written_blocks(shingles, True) & BAND_BITS, return_counts=True))]
+            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in range(3)],
+                                             names=["id", "band", "blocks"])
+
+    return sets.select("doc_id", "shingles").mapInArrow(count, "id long, band long, blocks long")
+
+
 def half_surplus(band: Column) -> Column:
     """Half of ``surplus``, rounded up."""
     lowest = F.pow(F.lit(4.0), band)
@@ -285,8 +318,8 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     words = own.filter(F.col("n_shingles") > 0)
     classes = saved(words.groupBy("class_a", "class_b").agg(F.min(F.struct(
         F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "sketch")).alias("doc")), "firsts")
-    groups = max(64, int((classes.agg(F.sum("doc.n")).first()[0] or 0) / 2) // KEYS_PER_GROUP)
-    met = saved(meetings(sent_blocks(docs, groups), groups), "met")
+    groups = key_groups(classes, F.col("doc.n") / 2)
+    met = saved(meetings(sent_blocks(docs.select("text"), groups), groups), "met")
 
     def described(rows: DataFrame, column: str) -> DataFrame:
         """Replace a class by its first document's id, size and sketch."""
@@ -306,17 +339,35 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     links = saved(linked(candidates, sets, percent), "links")
     found = saved(connected_components(links), "components")
 
-    # Blocks of crowds that still hold several components: whatever is outside a block's
-    # main component is compared with all of the block.
-    parts = saved(crowd.join(found, F.col("doc.id") == F.col("node"), "left").select(
-        "key", "doc", F.coalesce("component", "doc.id").alias("part")), "parts")
-    main = (parts.groupBy("key", "part").agg(F.count("doc").alias("size")).groupBy("key")
-            .agg(F.max(F.struct("size", "part")).alias("largest"), F.count("part").alias("parts"))
-            .filter("parts > 1").select("key", F.col("largest.part").alias("main")))
-    outside = saved(parts.join(main, "key").filter(F.col("part") != F.col("main")).select(
-        "key", F.col("doc").alias("head"), F.col("part").alias("head_part")), "outside")
-    more = saved(linked(saved(_pairs(parts.join(outside, "key").filter(F.col("part") != F.col("head_part")),
-                                     "head", "doc", percent), "more"), sets, percent), "links")
+    def in_parts(rows: DataFrame) -> DataFrame:
+        """(key, doc) rows of blocks that hold several components, with the part and the main one."""
+        parts = saved(rows.join(found, F.col("doc.id") == F.col("node"), "left").select(
+            "key", "doc", F.coalesce("component", "doc.id").alias("part")), "parts")
+        main = (parts.groupBy("key", "part").agg(F.count("doc").alias("size")).groupBy("key")
+                .agg(F.max(F.struct("size", "part")).alias("largest"), F.count("part").alias("parts"))
+                .filter("parts > 1").select("key", F.col("largest.part").alias("main")))
+        return saved(parts.join(main, "key"), "parts")
+
+    mixed_ids = in_parts(crowd).select(F.col("doc.id").alias("doc_id")).distinct()
+    mixed_sets = saved(sets.join(mixed_ids, "doc_id"), "mixed")
+    groups = key_groups(mixed_sets, F.length("shingles") / 4)
+    met = saved(meetings(sent_blocks(mixed_sets.select("shingles"), groups, every=True), groups), "met")
+    more = _pairs(described(described(met.filter("n > 0").select("a", "b").distinct(), "a"), "b"), "a", "b", percent)
+
+    # Blocks of crowds come after a document's others, so most documents need none of them.
+    common = described(met.filter("n = 0").select("band", F.col("a").alias("key"), F.col("b").alias("doc")), "doc")
+    of_document = Window.partitionBy("band", F.col("doc.id"))
+    first_blocks = (common.join(common.groupBy("key").agg(F.count("doc").alias("holders")), "key")
+                    .join(block_counts(mixed_sets).withColumnRenamed("band", "of"),
+                          (F.col("doc.id") == F.col("id")) & (F.col("band") == F.col("of")))
+                    .withColumn("before", F.col("blocks") - F.count("key").over(of_document))
+                    .withColumn("place", F.col("before") + F.row_number().over(of_document.orderBy("holders", "key")))
+                    .filter(F.col("place") <= F.floor(F.col("doc.n") / 3) + 1).select("key", "doc"))
+    left = in_parts(first_blocks)
+    outside = left.filter(F.col("part") != F.col("main")).select(
+        "key", F.col("doc").alias("head"), F.col("part").alias("head_part"))
+    more = saved(linked(saved(more.union(_pairs(left.join(outside, "key").filter(F.col("part") != F.col("head_part")),
+                                                "head", "doc", percent)).distinct(), "more"), sets, percent), "links")
     if not more.isEmpty():
         found = saved(connected_components(links.union(more)), "components")
 

@@ -145,6 +145,27 @@ def test_near_copies_equal_all_pairs(spark):
     assert ngram_join.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_a_common_passage_does_not_join_all_with_all(spark, monkeypatch):
+    compared = []
+    pairs = ngram_join._pairs
+
+    def counting(rows, *rest):
+        compared.append(rows.count())
+        return pairs(rows, *rest)
+
+    monkeypatch.setattr(ngram_join, "_pairs", counting)
+    rng = np.random.default_rng(12)
+    passage = random_words(rng, 70, 10_000)
+    made = [" ".join(passage + random_words(rng, 60, 10_000)) for _ in range(240)]
+    totals = []
+    for n in (120, 240):
+        compared.clear()
+        found = ngram_join.similar_documents(spark.createDataFrame([*enumerate(made[:n])], "doc_id long, text string"))
+        assert found.filter("doc_id = component_id").count() == n
+        totals.append(sum(compared))
+    assert totals[1] < 2.5 * totals[0]
+
+
 def test_long_words_differ_by_the_order_of_their_parts(spark):
     a, b = "a" * 4096, "b" * 4096
     rows = [(1, a + b), (2, b + a), (3, a + b), (4, a + a + b), (5, a + b + a)]
