@@ -81,55 +81,57 @@ def unpacked(numbers: bytes, vectors: bytes, segments: bytes, fields: int) -> tu
     return held, *(np.frombuffer(b, np.float64).reshape(-1, held.shape[1]) for b in (vectors, segments))
 
 
-def scores(anchor: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+def scores(asked: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """Inner products of whole numbers, in Python's own numbers where others would round."""
-    if len(anchor) * np.abs(anchor).max(initial=0) * np.abs(vectors).max(initial=0) < _EXACT:
-        return (anchor @ vectors).astype(np.int64)
+    if len(asked) * np.abs(asked).max(initial=0) * np.abs(vectors).max(initial=0) < _EXACT:
+        return (asked.T @ vectors).astype(np.int64)
+    if not vectors.size:
+        return np.empty((asked.shape[1], 0), np.int64)
     whole = np.vectorize(int, otypes=[object])
-    return np.clip(whole(anchor) @ whole(vectors), -_LONG - 1, _LONG).astype(np.int64) if vectors.size else \
-        np.empty(0, np.int64)
-
-
-def narrowed(alive: np.ndarray, middle: np.ndarray, spread: np.ndarray, low: float, high: float,
-             k: int) -> tuple[np.ndarray, float]:
-    """Vectors that may be among the ``k`` best within low and high, and a raised low end."""
-    sure = (middle - spread)[middle + spread <= high]
-    if len(sure) > k:
-        low = max(low, np.partition(sure, len(sure) - k)[len(sure) - k])
-    return alive[(middle + spread >= low) & (middle - spread <= high)], low
+    return np.clip(whole(asked.T) @ whole(vectors), -_LONG - 1, _LONG).astype(np.int64)
 
 
 def search_block(searches: tuple[np.ndarray, ...], held: tuple[np.ndarray, ...], same_label: bool,
                  k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(search, places, scores) of the ``k`` best vectors of a block for every search."""
+    """(search, places, scores) of the ``k`` best vectors of a block for every search.
+
+    Many searches look at the block together, and each finer look only at the vectors that may
+    still serve one of them.
+    """
     (anchor, _, label, low, high), asked, asked_segments = searches
     (ids, labels), vectors, segments = held
     # An end at the last long is open: larger scores count as it.
     bottom = np.where(low <= -_LONG, -np.inf, low)
     top = np.where(high == _LONG, np.inf, high)
-    longest = np.sqrt((vectors ** 2).sum(axis=0).max(initial=0))
-    count = SEGMENTS[0]
+    # Scores are whole numbers, so half of one covers the rounding of bounds.
+    lengths = np.sqrt((asked ** 2).sum(axis=0)) * np.sqrt((vectors ** 2).sum(axis=0).max(initial=0))
+    slack = 0.5 + 1e-12 * lengths
     for start in range(0, len(anchor), SEARCHES_AT_ONCE):
         part = slice(start, start + SEARCHES_AT_ONCE)
-        middles = asked_segments[:count, part].T @ segments[:count]
-        spreads = asked_segments[count:2 * count, part].T @ segments[count:2 * count]
-        for i, middle, spread in zip(range(start, len(anchor)), middles, spreads):
-            # Scores are whole numbers, so half of one covers the rounding of bounds.
-            slack = 0.5 + 1e-12 * longest * np.sqrt(asked[:, i] @ asked[:, i])
-            alive = np.flatnonzero(((labels == label[i]) == same_label) & (ids != anchor[i]))
-            alive, least = narrowed(alive, middle[alive], spread[alive] + slack, bottom[i], top[i], k)
-            row = 2 * count
-            for finer in SEGMENTS[1:]:
-                means, rest = slice(row, row + finer), slice(row + finer, row + 2 * finer)
-                alive, least = narrowed(alive, asked_segments[means, i] @ segments[means][:, alive],
-                                        asked_segments[rest, i] @ segments[rest][:, alive] + slack,
-                                        least, top[i], k)
-                row += 2 * finer
-            found = scores(asked[:, i], vectors[:, alive])
-            fits = (found >= low[i]) & (found <= high[i])
-            alive, found = alive[fits], found[fits]
-            best = np.lexsort((ids[alive], -found))[:k]
-            yield i, alive[best], found[best]
+        left, least, most = np.arange(len(ids)), bottom[part, None], top[part, None]
+        alive = ((labels == label[part, None]) == same_label) & (ids != anchor[part, None])
+        row = 0
+        for count in SEGMENTS:
+            means, rest = slice(row, row + count), slice(row + count, row + 2 * count)
+            middle = asked_segments[means, part].T @ segments[means][:, left]
+            spread = asked_segments[rest, part].T @ segments[rest][:, left] + slack[part, None]
+            row += 2 * count
+            if len(left) > k:
+                # Nothing below the k-th best of what is surely within the ends is wanted.
+                sure = np.where(alive & (middle + spread <= most), middle - spread, -np.inf)
+                least = np.maximum(least, np.partition(sure, len(left) - k, axis=1)[:, len(left) - k, None])
+            alive &= (middle + spread >= least) & (middle - spread <= most)
+            serves = alive.any(axis=0)
+            left, alive = left[serves], alive[:, serves]
+        kept = vectors[:, left]
+        exact = scores(asked[:, part], kept)
+        for i in range(len(alive)):
+            at = np.flatnonzero(alive[i])
+            found = exact[i, at]
+            fits = (found >= low[start + i]) & (found <= high[start + i])
+            at, found = left[at[fits]], found[fits]
+            best = np.lexsort((ids[at], -found))[:k]
+            yield start + i, at[best], found[best]
 
 
 def best_within(searches: DataFrame, vectors: DataFrame, same_label: bool, k: int) -> DataFrame:
