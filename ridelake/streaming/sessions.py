@@ -1,12 +1,12 @@
 """Continuously maintained booking sessions.
 
 Bookings arrive as a stream of files in arrival order, some of them hours or days after
-their creation time. The session table is kept by UTC month of creation, in the form of
-:mod:`ridelake.streaming.session_store`, so a micro-batch rewrites only the months that its
-bookings fall in; later months stay as they are even when their session numbers change.
+their creation time. The session table is kept by UTC day of creation, in the form of
+:mod:`ridelake.streaming.session_store`, so a micro-batch rewrites only the days that its
+bookings fall in; later days stay as they are even when their session numbers change.
 
-Each micro-batch writes its months to a folder of its own, and the folder counts once Spark
-has marked it complete. Readers take every month from the newest complete folder that has
+Each micro-batch writes its days to a folder of its own, and the folder counts once Spark
+has marked it complete. Readers take every day from the newest complete folder that has
 it. A stop at any moment therefore leaves the previous table in place, and running a
 micro-batch again replaces its own folder only: no row is lost or doubled.
 """
@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.operators.cleaning import type_bookings
+from ridelake.operators.reports import utc_day
 from ridelake.operators.sessions import DEFAULT_GAP_SECONDS
 from ridelake.sources.tables import matching_paths
 from ridelake.streaming.session_store import STORED, resolved_sessions, stored_rows
 
 UNTIMED = "none"
+PARTS_PER_DAY = 4  # tasks that write a day's bookings, by time bucket
 
 
 class SessionTableUpdater:
@@ -32,16 +34,16 @@ class SessionTableUpdater:
         self.table_dir = f"{state_dir.rstrip('/')}/sessions"
         self.gap_seconds = gap_seconds
 
-    def current_months(self, spark: SparkSession, before: int | None = None) -> dict[str, str]:
-        """The folder of every month as of all complete batches, or those before one."""
+    def current_days(self, spark: SparkSession, before: int | None = None) -> dict[str, str]:
+        """The folder of every day as of all complete batches, or those before one."""
         complete = {path.split("/batch=")[1].split("/")[0]
                     for path in matching_paths(spark, f"{self.table_dir}/batch=*/_SUCCESS")}
         newest: dict[str, tuple[int, str]] = {}
-        for path in matching_paths(spark, f"{self.table_dir}/batch=*/month=*"):
-            batch, month = path.split("/batch=")[1].split("/month=")
+        for path in matching_paths(spark, f"{self.table_dir}/batch=*/day=*"):
+            batch, day = path.split("/batch=")[1].split("/day=")
             if batch in complete and (before is None or int(batch) < before):
-                newest[month] = max(newest.get(month, (-1, "")), (int(batch), path))
-        return {month: path for month, (_, path) in newest.items()}
+                newest[day] = max(newest.get(day, (-1, "")), (int(batch), path))
+        return {day: path for day, (_, path) in newest.items()}
 
     def stored(self, spark: SparkSession, folders: list[str]) -> DataFrame:
         if not folders:
@@ -50,16 +52,16 @@ class SessionTableUpdater:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        month = F.coalesce(F.date_format("ts", "yyyy-MM"), F.lit(UNTIMED))
+        day = F.coalesce(utc_day("ts").cast("string"), F.lit(UNTIMED))
         arrived = (type_bookings(batch)
                    .select(F.col("id").alias("id_booking"), "id_passenger", F.col("ts_date_created").alias("ts"))
                    .checkpoint())
-        touched = [r[0] for r in arrived.select(month).distinct().collect()]
-        current = self.current_months(spark, before=batch_id)
-        earlier = self.stored(spark, [current[m] for m in touched if m in current])
+        touched = [r[0] for r in arrived.select(day).distinct().collect()]
+        current = self.current_days(spark, before=batch_id)
+        earlier = self.stored(spark, [current[d] for d in touched if d in current])
         rows = earlier.select(*arrived.columns).unionByName(arrived)
-        (stored_rows(rows, self.gap_seconds).withColumn("month", month)
-         .write.mode("overwrite").partitionBy("month").parquet(f"{self.table_dir}/batch={batch_id}"))
+        (stored_rows(rows, self.gap_seconds).withColumn("day", day).repartition("day", F.pmod("bucket", F.lit(PARTS_PER_DAY)))
+         .write.mode("overwrite").partitionBy("day").parquet(f"{self.table_dir}/batch={batch_id}"))
 
 
 def start_session_stream(spark: SparkSession, source_dir: str, state_dir: str,
@@ -80,4 +82,4 @@ def start_session_stream(spark: SparkSession, source_dir: str, state_dir: str,
 def read_session_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """The maintained session table: ``(id_booking, id_passenger, id_session)``."""
     table = SessionTableUpdater(state_dir)
-    return resolved_sessions(table.stored(spark, list(table.current_months(spark).values()))).drop("ts")
+    return resolved_sessions(table.stored(spark, list(table.current_days(spark).values()))).drop("ts")

@@ -119,7 +119,7 @@ def test_stop_during_a_write_keeps_the_previous_table(spark, tmp_path):
     state = str(tmp_path / "state")
     updater = session_stream.SessionTableUpdater(state)
     first, second = spark.createDataFrame(ROWS[:4], SCHEMA), spark.createDataFrame(ROWS[4:], SCHEMA)
-    os.makedirs(f"{state}/sessions/batch=0/month=2024-01")  # stopped during the first write
+    os.makedirs(f"{state}/sessions/batch=0/day=2024-01-01")  # stopped during the first write
     assert session_stream.read_session_table(spark, state).count() == 0
     updater(first, 0)
     before = sorted(tuple(r) for r in session_stream.read_session_table(spark, state).collect())
@@ -164,3 +164,30 @@ def test_finished_sessions_are_reported_once_while_bookings_arrive(spark, tmp_pa
     assert seen == [[], [("0", 1), ("a_0", 4)], [("0", 1), ("a_0", 4), ("a_1", 1), ("a_2", 1)]]
     start_finished_sessions(spark, source, state)
     assert read_finished_sessions(spark, state).count() == 4
+
+
+def test_window_report_moves_with_the_run_date(spark, tmp_path):
+    late = [("20", "a", "2024-01-09 23:58:00", None), ("21", "a", "2024-01-10 00:02:00", None), ("22", "c", "2024-01-11 09:00:00", None),
+            ("23", "c", "2024-01-12 09:00:00", None)]
+    rows = ROWS + late
+    SessionWindowReport(spark, str(tmp_path / "state"), dt.date(2024, 1, 9)).update(spark.createDataFrame(rows, SCHEMA), 0)
+    moved = SessionWindowReport(spark, str(tmp_path / "state"), dt.date(2024, 1, 11))
+    moved.update(spark.createDataFrame([("30", "d", "2024-01-05 00:00:00", None)], SCHEMA), 1)
+    typed = type_bookings(spark.createDataFrame([*rows, ("30", "d", "2024-01-05 00:00:00", None)], SCHEMA))
+    want = [tuple(r) for r in session_summary(booking_session_counters(typed.where("ts_date_created < '2024-01-12'"))).collect()
+            if r["session_start"] >= dt.datetime(2024, 1, 3)]
+    assert sorted(tuple(r) for r in moved.read().collect()) == sorted(want) and len(want) == 3
+
+
+def test_session_stream_in_another_time_zone(spark, tmp_path):
+    updater = session_stream.SessionTableUpdater(str(tmp_path / "state"))
+    # Made-up bookings around a UTC month's end, which lies in the middle of a local day.
+    rows = [("1", "a", "2024-01-31 18:20:00", None), ("2", "a", "2024-01-31 18:31:00", None), ("3", "a", "2024-01-31 23:59:00", None)]
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        for batch, row in enumerate(rows):
+            updater(spark.createDataFrame([row], SCHEMA), batch)
+        found = session_stream.read_session_table(spark, str(tmp_path / "state")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert sorted(r["id_session"] for r in found) == ["a_0", "a_1", "a_2"]
