@@ -230,6 +230,16 @@ def phrase_counts(docs: DataFrame, count: int, marked: dict[int, BitTable]) -> D
             .groupBy(*names).agg(F.sum("f").alias("f")))
 
 
+def leading(rows: DataFrame, falling: list[str], rising: list[str], top: int) -> DataFrame:
+    """The first ``top`` rows of each language with their rank, chosen in ``SALTS`` parts beforehand."""
+    order = [*[F.desc(name) for name in falling], *rising]
+    part = F.pmod(F.xxhash64(*falling, *rising), F.lit(SALTS))
+    for groups in (["lang", part], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        rows = rows.withColumn("rank", place.cast("long")).filter(F.col("rank") <= top)
+    return rows
+
+
 def common_phrases(docs: DataFrame, longest: int = 4, least: int = 30, top: int = 2000,
                    inside_percent: int = 80) -> DataFrame:
     """(lang, rank, phrase, a, l, r, n, score, left_extensions, right_extensions).
@@ -285,17 +295,20 @@ def common_phrases(docs: DataFrame, longest: int = 4, least: int = 30, top: int
               .groupBy("phrase", "a", "left_extensions", "right_extensions")
               .agg(F.min(F.struct("score", "k", "l", "r")).alias("cut")))
 
-    scored = saved(scored, "scored")
-    used = scored.select(F.explode("phrase").alias("id")).distinct()
-    spelt = (scored.select("*", F.posexplode("phrase").alias("place", "id"))
-             .join(spellings(texts, BitTable(used, ["id"])), "id").join(words.select("id", "lang"), "id")
+    scored = saved(scored.select("*", F.col("phrase")[0].alias("id"), "cut.score").join(words.select("id", "lang"), "id")
+                   .drop("id"), "scored")
+    # Only phrases that can be among the first are spelt out: those of the best pairs of score and frequency.
+    pairs = leading(scored.groupBy("lang", "score", "a").agg(F.count(F.lit(1)).alias("phrases")), ["score", "a"], [], top)
+    upto = F.sum("phrases").over(Window.partitionBy("lang").orderBy("rank"))
+    pairs = pairs.withColumn("better", upto - F.col("phrases")).filter(F.col("better") < top)
+    first = saved(scored.join(pairs.select("lang", "score", "a"), ["lang", "score", "a"]), "first")
+    used = first.select(F.explode("phrase").alias("id")).distinct()
+    spelt = (first.select("*", F.posexplode("phrase").alias("place", "id"))
+             .join(spellings(texts, BitTable(used, ["id"])), "id")
              .groupBy("phrase", "lang", "a", "left_extensions", "right_extensions", "cut")
              .agg(F.array_sort(F.collect_list(F.struct("place", "word"))).alias("spelt")))
     named = spelt.select("lang", F.array_join("spelt.word", " ").alias("phrase"), "a", "cut.l", "cut.r", "cut.score", *[
         F.coalesce(f"{side}_extensions", F.lit(0)).alias(f"{side}_extensions") for side in ("left", "right")])
-    order = [F.desc("score"), F.desc("a"), "phrase"]
-    salted = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(SALTS))).orderBy(*order)
-    best = named.withColumn("rank", F.row_number().over(salted)).filter(F.col("rank") <= top)
-    return (best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long"))
-            .filter(F.col("rank") <= top).join(words.groupBy("lang").agg(F.sum("n").alias("n")), "lang")
+    return (leading(named, ["score", "a"], ["phrase"], top)
+            .join(words.groupBy("lang").agg(F.sum("n").alias("n")), "lang")
             .select("lang", "rank", "phrase", "a", "l", "r", "n", "score", "left_extensions", "right_extensions"))
