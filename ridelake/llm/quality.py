@@ -7,6 +7,10 @@ them are known to cost. That difference can't be negative for the true risk, so
 estimate falls below zero the step is taken the other way, which keeps the classifier from
 fitting the positives by heart.
 
+The class prior is estimated from the same two samples. A first classifier, fitted on one half
+of them, scores the other half. Among the texts it scores highest hardly any are negative, so
+there the share of unlabelled texts, over that of positives, tells how many are positive.
+
 The classifier is logistic in thresholds on a few measures of a text's form. It is fitted on
 at most ``SAMPLE`` positives and as many unlabelled texts (on average, chosen by hash), and
 scores every text as a whole.
@@ -106,19 +110,33 @@ def fit(positives: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int
     return model
 
 
+def class_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of positives among unlabelled texts, from a classifier's scores of both.
+
+    Above any limit, the unlabelled share over the positive share is at least the prior. The
+    smallest ratio counts, with an allowance for chance where few texts lie above a limit.
+    """
+    limits = np.unique(positives)
+    sure, free = (1 - np.searchsorted(np.sort(scores), limits) / len(scores) for scores in (positives, unlabelled))
+    chance = np.sqrt(np.log(40) / 2) * (len(positives) ** -0.5 + len(unlabelled) ** -0.5)
+    best = np.argmin((free + chance) / sure)
+    return float(np.clip(free[best] / sure[best], 1 / (1 + len(unlabelled)), 1))
+
+
 def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Classifier | None:
     """Fit on (doc_id, text) and (doc_id, label) rows; None unless some positive has a document.
 
-    Labels other than 1 serve only to estimate the class prior, the share of 1 among them.
+    Labels other than 1 are not used.
     """
-    known = labels.agg(F.count("label"), F.count(F.when(F.col("label") == 1, 1))).first()
-    if not known[1]:
+    positives = labels.filter(F.col("label") == 1).select("doc_id", "label")
+    known = positives.count()
+    if not known:
         return None
 
     def drawn(seed: int, of: int) -> Column:
         return F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1_000_000)) < int(1e6 * min(1, sample / of)) + 1
 
-    trusted = labels.filter((F.col("label") == 1) & drawn(3, known[1])).select("doc_id", "label")
+    trusted = positives.filter(drawn(3, known))
     rows = (docs.select("doc_id", "text", drawn(4, max(1, docs.count())).alias("free"))
             .join(F.broadcast(trusted), "doc_id", "left").withColumn("trusted", F.col("label").isNotNull())
             .filter("free or trusted"))
@@ -127,8 +145,9 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Classifie
     free, sure = found["free"].to_numpy(bool), found["trusted"].to_numpy(bool)
     if not sure.any():
         return None
-    return fit(all_rows[sure],
-               all_rows[free] if free.any() else all_rows, known[1] / known[0])
+    samples = [all_rows[sure], all_rows[free] if free.any() else all_rows]
+    first = fit(*[rows[::2] for rows in samples], prior=0.5)
+    return fit(*samples, class_prior(*[first.score(rows[1::2] if len(rows) > 1 else rows) for rows in samples]))
 
 
 def score(docs: DataFrame, model: Classifier | None) -> DataFrame:
