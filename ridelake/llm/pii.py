@@ -24,7 +24,8 @@ DATE = r"(?<![0-9\-])(?:19|20)[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[0
 ADDRESS = (r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])\.){3}"
            r"(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])(?![0-9]|\.[0-9])")
 PHONE = r"(?<![0-9+])\+[0-9]{1,3}[ .\-]?\(?[0-9]{2,4}\)?[ .\-]?[0-9]{3,4}[ .\-]?[0-9]{3,4}(?![0-9])"
-SOCIAL = r"(?<![0-9\-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9\-])"
+# No social security number begins with 000, 666 or 9, or has a part of zeros only.
+SOCIAL = r"(?<![0-9\-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9\-])"
 # A card number is unbroken or in the groups printed on cards, with one separator throughout;
 # looser layouts would take in a number beside the card. Groups of four are matched as a whole
 # row, since only checksums tell where in it a card starts; a group that begins another kind
@@ -155,7 +156,13 @@ def phone_pseudonym(value: Column, key: str) -> Column:
 
 
 def social_pseudonym(value: Column, key: str) -> Column:
-    return _laid_out(value, _permuted_digits(_digits(value), key))
+    """Another valid social security number: they are counted without gaps and permuted."""
+    area, group, serial = (F.split(value, "-")[i].cast("long") for i in range(3))
+    number = ((area - 1 - (area > 666).cast("int")) * 99 + group - 1) * 9999 + serial - 1
+    mixed = feistel(number, F.lit(898 * 99), F.lit(9999), key)
+    group_number = F.floor(mixed / 9999)
+    area = F.floor(group_number / 99) + 1
+    return F.format_string("%03d-%02d-%04d", area + (area >= 666).cast("int"), group_number % 99 + 1, mixed % 9999 + 1)
 
 
 def address_pseudonym(value: Column, key: str) -> Column:
