@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,14 +34,38 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
+
+@contextmanager
+def temporary(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``saved`` writes within the block at its end.
+
+    What is computed from them must be written by then.
+    """
+    paths: list[str] = []
+    outer = _made.set(paths)
+    try:
+        yield
+    finally:
+        _made.reset(outer)
+        for path in paths:
+            where = spark._jvm.org.apache.hadoop.fs.Path(path)
+            where.getFileSystem(spark._jsc.hadoopConfiguration()).delete(where, True)
+
+
+def saved(df: DataFrame, name: str, lasting: bool = False) -> DataFrame:
     """Write ``df`` once to the cluster's shared checkpoint folder and read it back.
 
-    The written files replace the lineage, so a lost executor costs a re-read only.
+    The written files replace the lineage, so a lost executor costs a re-read only. They stay
+    unless written within ``temporary``, and with ``lasting`` also then.
     """
     spark = df.sparkSession
     prepare(spark)
     path = scratch_path(spark, name)
+    made = _made.get()
+    if made is not None and not lasting:
+        made.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

@@ -7,12 +7,13 @@ import hashlib
 import os
 import re
 import zlib
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ridelake.llm import chat, mixing, ngram_join, packing, topk
+from ridelake.llm import chat, mixing, ngram_join, packing, tables, topk
 from ridelake.llm.components import connected_components
 
 DOCS = "doc_id long, text string, source string"
@@ -261,3 +262,13 @@ def test_pipeline_keeps_what_it_should(spark, tmp_path):
     assert "me@mail" not in private(spark, kept, "").filter("doc_id = 54").first()["text"]
     assert mix(spark, kept, "").columns == docs.columns
     assert corpus_pipeline.run(spark, str(tmp_path)).count() > 0
+
+
+def test_tables_needed_on_the_way_are_deleted(spark):
+    with tables.temporary(spark):
+        links = tables.saved(spark.range(3), "on-the-way")
+        result = tables.saved(links.filter("id > 0"), "result", lasting=True)
+        folder = os.path.dirname(urlparse(links.inputFiles()[0]).path)
+        assert os.path.exists(folder)
+    assert not os.path.exists(folder) and result.count() == 2
+    assert tables.saved(result, "kept").count() == 2

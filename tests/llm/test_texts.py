@@ -214,6 +214,19 @@ def test_only_valid_card_numbers_are_replaced(spark):
     assert re.fullmatch(r"\d{4}-\d{6}-\d{5}", got[93]) and got[93] != "3782-822463-10005"
 
 
+def test_only_valid_social_security_numbers_are_replaced(spark):
+    # Made-up numbers for the test.
+    plain = ["000-12-3456", "666-12-3456", "900-12-3456", "123-00-4567", "123-45-0000"]
+    valid = [f"{area:03d}-{group:02d}-{serial:04d}" for area in (1, 665, 667, 899) for group in (1, 99)
+             for serial in (1, 77, 9999)] + [f"123-45-{i:04d}" for i in range(1, 400)]
+    docs = spark.createDataFrame([*enumerate(plain + valid)], SCHEMA)
+    got = [r["text"] for r in pii.pseudonymize(docs, "k").orderBy("doc_id").collect()]
+    assert got[:len(plain)] == plain
+    others = got[len(plain):]
+    assert len(set(others)) == len(valid) and sum(a == b for a, b in zip(valid, others)) <= 1
+    assert all(re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", other) for other in others)
+
+
 def test_feistel_is_a_permutation(spark):
     from pyspark.sql import functions as F
     mixed = spark.range(7 * 11).select(pii.feistel(F.col("id"), F.lit(7), F.lit(11), "k").alias("x"))
@@ -278,3 +291,13 @@ def test_risk_and_slope_equal_plain_loops():
         steps = np.eye(4) * 1e-6
         assert np.allclose(slope, [(goal(w + s) - goal(w - s)) / 2e-6 for s in steps], atol=1e-5)
     assert 0 < below < 20
+
+
+def test_class_prior_is_estimated_without_negatives():
+    rng = np.random.default_rng(8)
+    for share in (0.2, 0.6, 0.9):
+        positives, others = rng.beta(6, 2, 4000), rng.beta(2, 6, 4000)
+        unlabelled = np.where(rng.random(4000) < share, rng.beta(6, 2, 4000), others)
+        assert abs(quality.class_prior(positives, unlabelled) - share) < 0.06
+    assert quality.class_prior(np.array([0.5]), np.array([0.5])) == 1
+    assert 0 < quality.class_prior(np.array([0.9]), np.array([0.1])) <= 0.5
