@@ -191,3 +191,17 @@ def test_session_stream_in_another_time_zone(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert sorted(r["id_session"] for r in found) == ["a_0", "a_1", "a_2"]
+
+
+def test_numbers_of_finished_sessions_go_on_from_summaries(spark, tmp_path, monkeypatch):
+    from ridelake.streaming import finished_sessions as finished
+    monkeypatch.setattr(finished, "MERGED", 2)
+    source, state = str(tmp_path / "src"), str(tmp_path / "state")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    for day in (1, 11, 21):
+        rows = [(str(day), "a", f"2024-01-{day:02} 10:00:00", None), (str(day), None, f"2024-01-{day:02} 10:00:00", None)]
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        query = finished.start_finished_sessions(spark, source, state, state_partitions=3)
+        assert {o["numShufflePartitions"] for p in query.recentProgress for o in p["stateOperators"]} == {3}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+    assert sorted(r["id_session"] for r in finished.read_finished_sessions(spark, state).collect()) == ["0", "1", "a_0", "a_1"]
