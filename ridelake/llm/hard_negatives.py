@@ -159,7 +159,8 @@ def best_within(searches: DataFrame, vectors: DataFrame, same_label: bool, k: in
         return packs.select(*[F.col(c).alias(n) for c, n in zip(("numbers", "vectors", "segments", "block"), names)],
                             F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other"))
 
-    pairs = beside(searches, vectors, "abcd").alias("s").join(
+    # Merged, as a broadcast would gather all copies of one side's blocks on the driver.
+    pairs = beside(searches, vectors, "abcd").alias("s").hint("merge").join(
         beside(vectors, searches, "xyzw").alias("v"),
         (F.col("s.d") == F.col("v.other")) & (F.col("s.other") == F.col("v.w")))
     order = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("score"), "vec_id")

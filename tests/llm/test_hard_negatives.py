@@ -41,6 +41,17 @@ def test_equals_scoring_all_pairs(spark, monkeypatch):
     assert mining.hard_negatives(df.limit(0), F.col("vec_id") % 10 == 0).count() == 0
 
 
+def test_blocks_are_not_gathered_to_be_broadcast(spark, capsys):
+    rows = spark.range(40).selectExpr("id AS vec_id", "id % 2 AS label", "array(1D * id) AS embedding")
+    held = mining.packed(rows, 16, 10, 1.0)
+    asked = mining.packed(rows.selectExpr("vec_id", "0L AS positive_id", "label", "-100L AS low", "1000L AS high", "embedding"), 16, 20, 1.0)
+    found = mining.best_within(asked, held, True, 3)
+    assert found.count() == 40 * 3
+    capsys.readouterr()
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_scores_beyond_64_bits(spark):
     df = spark.createDataFrame([(0, 1, [1e30]), (1, 1, [1e30]), (2, 2, [9e29]), (3, 2, [-1.0])], ROW)
     row, = mining.hard_negatives(df, F.col("vec_id") == 0).collect()
