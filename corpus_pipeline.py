@@ -17,9 +17,9 @@ from ridelake.llm.tables import only, read, saved, temporary
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in no known language; name that of the others where it is missing."""
     profiles = language.learn_profiles(docs)
-    found = language.identify(docs, profiles)
+    found = saved(language.identify(docs, profiles), "identified")
     return (found.filter(~F.col("lang_pred").eqNullSafe(language.UNDETERMINED)
-                         & (F.col("lang_score") >= language.least_score(docs, profiles)))
+                         & (F.col("lang_score") >= language.least_score(found)))
             .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns))
 
 

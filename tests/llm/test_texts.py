@@ -71,6 +71,15 @@ def test_languages_are_told_apart(spark):
     assert all(0 <= r["lang_score"] <= 1 and r["gram"] == "kept" for r in got.values())
 
 
+def test_every_labelled_text_counts(spark):
+    letters = [chr(0x4E00 + i) for i in range(4000)]
+    docs = spark.createDataFrame([(i, letter, "x") for i, letter in enumerate(letters)], "doc_id long, text string, lang string")
+    assert set(map(ord, letters)) <= set(language.learn_profiles(docs, 20_000)["x"].tolist())
+    scores = spark.createDataFrame([(i / 3000, "x", "x") for i in range(3001)] + [(0.0, None, "x"), (0.0, "x", "und")] * 4000,
+                                   "lang_score double, lang string, lang_pred string")
+    assert language.least_score(scores) == pytest.approx(0.5 / 3)
+
+
 def test_language_without_examples(spark):
     docs = spark.createDataFrame([(1, "abc", None), (2, "", None)], "doc_id long, text string, lang string")
     profiles = language.learn_profiles(docs)
