@@ -27,16 +27,19 @@ def _breaks(later: Column, earlier: Column, gap_seconds: int) -> Column:
 
 
 def stored_rows(bookings: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS,
-                bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                bucket_seconds: int = DEFAULT_BUCKET_SECONDS, together: bool = False) -> DataFrame:
     """Number (id_booking, id_passenger, ts) rows within their buckets, in one shuffle.
 
     Every bucket must be complete: all of its bookings are in ``bookings``. Rows without a
-    time keep a NULL number.
+    time keep a NULL number. With ``together``, one task has all passengers of a time bucket,
+    so that many days can be written at once in few files each.
     """
     order = Window.partitionBy("id_passenger", "bucket").orderBy("ts", "id_booking")
     timed = F.col("ts").isNotNull()
     rows = bookings.select("id_booking", "id_passenger", "ts",
                            time_bucket(F.col("ts"), F.col("id_booking"), bucket_seconds).alias("bucket"))
+    if together:
+        rows = rows.repartition("bucket")
     return (rows.withColumn("new", _breaks(F.col("ts"), F.lag("ts").over(order), gap_seconds))
             .select("id_booking", "id_passenger", "ts", "bucket",
                     F.when(timed, F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0))).alias("n"),

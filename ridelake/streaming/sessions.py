@@ -24,7 +24,6 @@ from ridelake.sources.tables import matching_paths
 from ridelake.streaming.session_store import STORED, resolved_sessions, stored_rows
 
 UNTIMED = "none"
-PARTS_PER_DAY = 4  # tasks that write a day's bookings, by time bucket
 
 
 class SessionTableUpdater:
@@ -53,21 +52,24 @@ class SessionTableUpdater:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         day = F.coalesce(utc_day("ts").cast("string"), F.lit(UNTIMED))
-        arrived = (type_bookings(batch)
-                   .select(F.col("id").alias("id_booking"), "id_passenger", F.col("ts_date_created").alias("ts"))
-                   .checkpoint())
+        arrived = type_bookings(batch).select(F.col("id").alias("id_booking"), "id_passenger",
+                                              F.col("ts_date_created").alias("ts"))
         touched = [r[0] for r in arrived.select(day).distinct().collect()]
         current = self.current_days(spark, before=batch_id)
         earlier = self.stored(spark, [current[d] for d in touched if d in current])
         rows = earlier.select(*arrived.columns).unionByName(arrived)
-        (stored_rows(rows, self.gap_seconds).withColumn("day", day).repartition("day", F.pmod("bucket", F.lit(PARTS_PER_DAY)))
+        (stored_rows(rows, self.gap_seconds, together=True).withColumn("day", day)
          .write.mode("overwrite").partitionBy("day").parquet(f"{self.table_dir}/batch={batch_id}"))
 
 
 def start_session_stream(spark: SparkSession, source_dir: str, state_dir: str,
-                         checkpoint_dir: str, max_files_per_trigger: int | None = 1,
+                         checkpoint_dir: str, max_files_per_trigger: int | None = None,
                          available_now: bool = True) -> StreamingQuery:
-    """Start the stream over a folder of booking files (text columns)."""
+    """Start the stream over a folder of booking files (text columns).
+
+    All files that have arrived form one micro-batch, unless ``max_files_per_trigger`` limits
+    them: each micro-batch rewrites the days that it has bookings of.
+    """
     reader = spark.readStream.schema(
         "id string, id_passenger string, date_created string, date_close string")
     if max_files_per_trigger:

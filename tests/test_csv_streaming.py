@@ -205,3 +205,11 @@ def test_numbers_of_finished_sessions_go_on_from_summaries(spark, tmp_path, monk
         assert {o["numShufflePartitions"] for p in query.recentProgress for o in p["stateOperators"]} == {3}
     assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
     assert sorted(r["id_session"] for r in finished.read_finished_sessions(spark, state).collect()) == ["0", "1", "a_0", "a_1"]
+
+
+def test_files_that_arrive_together_rewrite_their_days_once(spark, tmp_path):
+    source, state = str(tmp_path / "src"), str(tmp_path / "state")
+    spark.createDataFrame(ROWS, SCHEMA).repartition(4).write.parquet(source)
+    session_stream.start_session_stream(spark, source, state, str(tmp_path / "ckpt")).awaitTermination()
+    assert [name for name in os.listdir(f"{state}/sessions") if name.startswith("batch=")] == ["batch=0"]
+    assert sorted(tuple(r) for r in session_stream.read_session_table(spark, state).collect()) == _expected(spark)
