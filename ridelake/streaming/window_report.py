@@ -66,14 +66,19 @@ class SessionWindowReport:
             if max(reached, str(self.first_day - dt.timedelta(days=1))) < day <= str(self.run_date)])
         touched = (bookings.select(F.col("id_passenger").alias("touched"))
                    .union(added.select("id_passenger")).distinct())
-        is_touched = F.col("id_passenger").eqNullSafe(F.col("touched"))
         day = utc_day("ts")
-        # Before the window, the last booking of each stored bucket is enough: it carries the
-        # session numbers on, and shows which session had begun already. Buckets never cross
-        # midnight, so cutting at a day's end leaves them whole.
-        stored = self.sessions.stored(self.spark, list(folders.values())).where(
-            (day <= F.lit(self.run_date)) & (F.col("closes") | (day >= F.lit(self.first_day))))
-        anew = (resolved_sessions(stored.join(touched, is_touched, "left_semi")).groupBy("id_session", "id_passenger")
+        # Only passengers with bookings in the window have sessions there. Before it, the last
+        # booking of each stored bucket is enough: it carries the session numbers on, and shows
+        # which session had begun already. Buckets never cross midnight, so cutting at a day's
+        # end leaves them whole.
+        reported = self.sessions.stored(self.spark, [
+            folder for day, folder in folders.items() if str(self.first_day) <= day <= str(self.run_date)])
+        present = reported.select(F.col("id_passenger").alias("present")).distinct()
+        anew_of = touched.join(present, F.col("touched").eqNullSafe(F.col("present")), "left_semi")
+        stored = self.sessions.stored(self.spark, [folder for day, folder in folders.items() if day <= str(self.run_date)]).where(
+            F.col("closes") | (day >= F.lit(self.first_day)))
+        is_touched = F.col("id_passenger").eqNullSafe(F.col("touched"))
+        anew = (resolved_sessions(stored.join(anew_of, is_touched, "left_semi")).groupBy("id_session", "id_passenger")
                 .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
                      F.count(F.lit(1)).alias("bookings")))
         kept = self.read(before=batch_id).join(touched, is_touched, "left_anti")
