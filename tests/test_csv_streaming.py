@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import threading
 import uuid
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from ridelake.operators.cleaning import type_bookings
 from ridelake.operators.reports import session_summary, utc_day
 from ridelake.operators.sessions import booking_session_counters, booking_sessions
@@ -91,6 +95,33 @@ def test_running_a_day_again_gives_the_same_table(spark, tmp_path):
     assert sorted(tuple(r) for r in out.collect()) == _expected(spark)
 
 
+def test_days_are_numbered_at_the_same_time(spark, tmp_path, monkeypatch):
+    batches = str(tmp_path / "batches")
+    rows = [(str(i), "a", f"2024-01-0{i} 10:00:00", None) for i in range(1, 5)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    typed_rows = type_bookings(df).withColumn("batch_day", utc_day("ts_date_created"))
+    typed_rows.select(*df.columns, "batch_day").write.partitionBy("batch_day").parquet(batches)
+    two = threading.Barrier(2)  # lets days pass in pairs only
+
+    def typed(batch):
+        two.wait(30)
+        return type_bookings(batch)
+
+    monkeypatch.setattr(incremental, "type_bookings", typed)
+    out = incremental.run_daily_batches(spark, batches, str(tmp_path / "state"))
+    assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in booking_sessions(type_bookings(df)).collect())
+
+
+def test_days_after_a_failed_one_stay_out_of_the_table(spark, tmp_path):
+    runner = incremental.IncrementalSessions(spark, str(tmp_path / "state"))
+    days = {str(i): spark.createDataFrame([(str(i), "a", f"2024-01-0{i} 10:00:00", None)], SCHEMA) for i in range(1, 5)}
+    with pytest.raises(AnalysisException):
+        runner.process_all({**days, "3": days["3"].drop("id")})
+    assert sorted(r["id_booking"] for r in runner.session_table().collect()) == ["1", "2"]
+    runner.process_all({day: batch for day, batch in days.items() if not runner.is_finished(day)})
+    assert sorted(r["id_booking"] for r in runner.session_table().collect()) == ["1", "2", "3", "4"]
+
+
 def test_cohort_stream_restart_neither_loses_nor_double_counts(spark, tmp_path):
     source, out, ckpt = (str(tmp_path / n) for n in ("src", "out", "ckpt"))
     rows = [("1", "2025-06-01", "RO"), ("2", "2025-06-02", None), ("2", "2025-06-02", None),
