@@ -26,7 +26,7 @@ from ridelake.sources.tables import move_folder, path_exists
 from ridelake.streaming.session_store import STORED, resolved_sessions, stored_rows
 
 UNPARSED = "unparsed"
-DAYS_AT_ONCE = 8
+DAYS_AT_ONCE = 4
 
 
 class IncrementalSessions:
