@@ -60,6 +60,21 @@ def test_equals_counting_all_runs(spark, monkeypatch):
     assert phrases.common_phrases(df.limit(0)).count() == 0
 
 
+def test_longest_phrases_that_cannot_rank_are_not_counted(spark, monkeypatch):
+    held = {}
+
+    def recorded(docs, count, marked, inner=phrases.phrase_counts):
+        held[count] = inner(docs, count, marked)
+        return held[count]
+
+    monkeypatch.setattr(phrases, "phrase_counts", recorded)
+    loose = " ".join(np.random.default_rng(3).choice(["a", "b", "c"], 3000))
+    rows = [(f"p{i} q{i} r{i} s{i}", "en") for i in range(6)] * 20 + [(loose, "en")]
+    found = phrases.common_phrases(spark.createDataFrame(rows, "text string, lang string"), least=8, top=5)
+    assert sorted(tuple(r)[:8] for r in found.collect()) == counted(rows, 4, 8, 5, 80)
+    assert (held[3].count(), held[4].count()) == (2 * 6 + 3 ** 3, 6)
+
+
 def test_extensions(spark):
     df = spark.createDataFrame([("a b c. a b d. a b. x a b. a b. a b", "en")] * 5, "text string, lang string")
     found = {r["phrase"]: r for r in phrases.common_phrases(df, least=5).collect()}
