@@ -75,6 +75,47 @@ def test_longest_phrases_that_cannot_rank_are_not_counted(spark, monkeypatch):
     assert (held[3].count(), held[4].count()) == (2 * 6 + 3 ** 3, 6)
 
 
+def counted_lengths(monkeypatch):
+    """The phrase counts of every length, in the order in which they are made."""
+    held = []
+
+    def recorded(docs, count, marked, inner=phrases.phrase_counts):
+        held.append((count, inner(docs, count, marked)))
+        return held[-1][1]
+
+    monkeypatch.setattr(phrases, "phrase_counts", recorded)
+    return held
+
+
+def test_phrases_of_common_pairs_that_cannot_rank_are_not_counted(spark, monkeypatch):
+    held = counted_lengths(monkeypatch)
+    loose = " ".join(np.random.default_rng(3).choice(list("abcdefghijkl"), 30000))
+    rows = [(f"p{i} q{i} r{i} s{i}", "en") for i in range(6)] * 20 + [(loose, "en")]
+    found = phrases.common_phrases(spark.createDataFrame(rows, "text string, lang string"), least=8, top=5)
+    assert sorted(tuple(r)[:8] for r in found.collect()) == counted(rows, 4, 8, 5, 80)
+    assert [(count, df.count()) for count, df in held] == [(2, 3 * 6 + 12 ** 2), (3, 2 * 6), (4, 6)]
+
+
+def test_best_pairs_that_longer_phrases_replace(spark, monkeypatch):
+    held = counted_lengths(monkeypatch)
+    loose = " ".join(np.random.default_rng(3).choice(list("abcdefghijkl"), 30000))
+    # Each of the best pairs always follows the very common "a", so that weak phrases of three words stand in for them.
+    rows = [(f"a p{i} q{i}", "en") for i in range(6)] * 20 + [(loose, "en"), ("u v w x. " * 9, "de")]
+    found = phrases.common_phrases(spark.createDataFrame(rows, "text string, lang string"), least=8, top=5)
+    assert sorted(tuple(r)[:8] for r in found.collect()) == counted(rows, 4, 8, 5, 80)
+    assert [count for count, _ in held] == [2, 3, 3, 4]
+
+
+def test_phrases_of_up_to_five_words(spark):
+    rng = np.random.default_rng(8)
+    rows = [(" ".join(rng.choice(list("abcdefghijkl"), 4000)), "en")]
+    rows += [(f"a p{i} b q{i} c r{i % 3} d", "en") for i in range(12) for _ in range(10 + i)]
+    df = spark.createDataFrame(rows, "text string, lang string")
+    for longest in (2, 3, 5):
+        found = phrases.common_phrases(df, longest, least=8, top=10)
+        assert sorted(tuple(r)[:8] for r in found.collect()) == counted(rows, longest, 8, 10, 80)
+
+
 def test_extensions(spark):
     df = spark.createDataFrame([("a b c. a b d. a b. x a b. a b. a b", "en")] * 5, "text string, lang string")
     found = {r["phrase"]: r for r in phrases.common_phrases(df, least=5).collect()}
